@@ -55,13 +55,13 @@ def wildcard_mask(cpe: Column) -> Column:
     fields = compared_fields(cpe)
     return F.aggregate(F.sequence(F.lit(0), F.lit(COMPARED_COUNT - 1)), F.lit(0),
                        lambda acc, i: acc + F.when(F.element_at(fields, i + 1) == "*",
-                                                   F.shiftleft(F.lit(1), i)).otherwise(0))
+                                                   F.pow(F.lit(2), i).cast("int")).otherwise(0))
 
 
 def masked_fields(cpe: Column, mask: Column) -> Column:
     """The compared fields with every field whose mask bit is set replaced by ``*``."""
     fields = compared_fields(cpe)
-    return F.transform(fields, lambda f, i: F.when(F.shiftright(mask, i).bitwiseAND(1) == 1,
+    return F.transform(fields, lambda f, i: F.when(F.floor(mask / F.pow(F.lit(2), i)) % 2 == 1,
                                                    F.lit("*")).otherwise(f))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.functions.cpe import is_valid_cpe
-from hostlens.functions.services import insecure_service_count, service_count
+from hostlens.functions.services import insecure_service_count
 from hostlens.operators.joins import pattern_keys, registry_lookup, wildcard_join
+from hostlens.session import configure
 from hostlens.sources.catalog import Tables
 from hostlens.sources.hosts import snapshot
 
@@ -17,6 +18,8 @@ __all__ = ["DEFAULT_COHORT_ASN", "Tables", "open_tables", "host_snapshot", "ipv4
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """Handles on the input tables of ``tables_dir``, after applying the job settings."""
+    configure(spark)
     return Tables(spark, tables_dir)
 
 
@@ -72,8 +75,9 @@ def with_cve_flag(hosts: DataFrame, advisories: DataFrame, flag: str = "has_cve"
 
 
 def host_insecurity(hosts: DataFrame) -> DataFrame:
-    """Add ``n_services`` and ``n_insecure`` per host (0 for a NULL or empty list)."""
-    return (hosts.withColumn("n_services", service_count().cast("bigint"))
+    """Add ``n_services`` (every element of the list) and ``n_insecure`` per host, 0 for a NULL
+    or empty list."""
+    return (hosts.withColumn("n_services", F.coalesce(F.array_size("services"), F.lit(0)).cast("bigint"))
             .withColumn("n_insecure", insecure_service_count().cast("bigint")))
 
 
