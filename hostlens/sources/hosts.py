@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Four dot-separated groups of one to three decimal digits; ``\z`` also rejects a trailing newline.
 IPV4_SHAPE = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
@@ -21,19 +22,40 @@ def split_valid_addresses(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hosts.where(ok), hosts.where(~ok)
 
 
+COMPLETENESS = "_completeness"
+
+
+def completeness(df: DataFrame, skip: tuple[str, ...] = ("host_identifier", "last_updated_at")) -> Column:
+    """Number of non-NULL fields of a row: each field of a top-level struct, and each other column."""
+    parts = []
+    for field in df.schema.fields:
+        if field.name in skip or field.name == COMPLETENESS:
+            continue
+        if isinstance(field.dataType, StructType):
+            parts += [F.col(field.name)[sub.name].isNotNull().cast("int") for sub in field.dataType.fields]
+        else:
+            parts.append(F.col(field.name).isNotNull().cast("int"))
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total
+
+
 def latest_records(hosts: DataFrame, key: str = "host_identifier.ipv4",
                    order: str = "last_updated_at") -> DataFrame:
     """Keep one row per address: the one with the latest ``last_updated_at``.
 
     Exact repeats collapse.  Among different rows tied on the latest time the
-    pick is fixed by a hash of the row, so the same projection always keeps the
-    same row.  ``row_number() <= 1`` lets Spark trim each partition to one row
+    most complete one (most non-NULL fields, see :func:`completeness`, or the
+    ``_completeness`` column when the rows carry one) wins, and a hash of the row
+    settles the rest, so the same projection always keeps the same row.  ``row_number() <= 1`` lets Spark trim each partition to one row
     per address before the shuffle (a partial WindowGroupLimit), so a heavily
     repeated address costs no more than a single row downstream.  Project the
     columns a job needs before calling this: the window then reads only those.
     """
     tiebreak = F.xxhash64(*[F.col(c) for c in hosts.columns])
-    w = Window.partitionBy(F.col(key)).orderBy(F.col(order).desc(), tiebreak.desc())
+    complete = F.col(COMPLETENESS) if COMPLETENESS in hosts.columns else completeness(hosts)
+    w = Window.partitionBy(F.col(key)).orderBy(F.col(order).desc(), complete.desc(), tiebreak.desc())
     return (hosts.withColumn("_latest_rank", F.row_number().over(w))
             .where(F.col("_latest_rank") == 1).drop("_latest_rank"))
 

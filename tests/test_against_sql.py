@@ -17,15 +17,20 @@ def job(name):
     raise KeyError(name)
 
 
+# The small scale, and the copy with NULLs, repeated rows and repeated keys.
+SCALES = ("sf0.001", "odd")
+
+
 @pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+def cons():
+    return {scale: duck(data_dir(scale)) for scale in SCALES}
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_sql(spark, con, name):
-    df = job(name)(spark, data_dir("sf0.01"))
-    cols, expected = rows_of_duck(con, SQL[name])
+def test_matches_sql(spark, cons, name, scale):
+    df = job(name)(spark, data_dir(scale))
+    cols, expected = rows_of_duck(cons[scale], SQL[name])
     assert df.columns == cols
     got = rows_of_spark(df)
     assert got == expected, diff(got, expected)
