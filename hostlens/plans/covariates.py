@@ -207,8 +207,9 @@ def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[s
     more than ``max_anchors`` distinct x is fitted at that many evenly ranked
     anchors and interpolated linearly between them (the usual speed-up of the
     method), which keeps the work linear in the group size.  Groups with fewer
-    than ``min_points`` rows give no output.  Each pass is checkpointed to the
-    session's checkpoint folder.
+    than ``min_points`` rows give no output.  The points, the neighbourhood table
+    and each pass's robustness weights are checkpointed to the session's
+    checkpoint folder, so a pass never recomputes the ones before it.
 
     Returns ``id_cols``, ``by``, x and ``fitted``.
     """
@@ -262,7 +263,7 @@ def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[s
                  .when(var <= 1e-12 * F.greatest(spread, F.lit(1e-300)), my)
                  .otherwise(my + cov / var * (F.col("ax") - mx)))
         anchor_fit = sums.select(*keys, "ax", value.alias("fitted"))
-        fitted = _interpolate(pts, anchor_fit, keys, "fitted").checkpoint()
+        fitted = _interpolate(pts, anchor_fit, keys, "fitted")
         if it == iterations:
             break
         resid = (pts.join(fitted, keys + ["_pid"])
