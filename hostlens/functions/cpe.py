@@ -54,7 +54,7 @@ def wildcard_mask(cpe: Column) -> Column:
     """Bit i (i = 0..9) set when compared field i is ``*``: the pattern's wildcard mask."""
     fields = compared_fields(cpe)
     return F.aggregate(F.sequence(F.lit(0), F.lit(COMPARED_COUNT - 1)), F.lit(0),
-                       lambda acc, i: acc + F.when(F.element_at(fields, i + 1) == "*",
+                       lambda acc, i: acc + F.when(F.try_element_at(fields, i + 1) == "*",
                                                    F.pow(F.lit(2), i).cast("int")).otherwise(0))
 
 
