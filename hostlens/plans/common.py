@@ -55,7 +55,12 @@ def valid_patterns(advisories: DataFrame) -> DataFrame:
 def uri_matches(hosts: DataFrame, advisories: DataFrame) -> DataFrame:
     """(uri, cve_id, cpe) for every distinct valid host OS identifier and every matching
     pattern occurrence.  Working on distinct identifiers keeps the expensive match
-    independent of how many hosts share an identifier."""
+    independent of how many hosts share an identifier.
+
+    ``hosts`` may be the raw scan rows rather than the snapshot: their identifiers
+    are a superset of the snapshot's, so a later join on ``uri`` against snapshot
+    hosts gives the same result, while finding the distinct identifiers costs a
+    map-side aggregation instead of a second per-address window shuffle."""
     uris = (hosts.select(F.col("operating_system.uniform_resource_identifier").alias("uri"))
             .where(is_valid_cpe(F.col("uri"))).distinct())
     return wildcard_join(uris, valid_patterns(advisories), "uri")

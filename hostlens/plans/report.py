@@ -28,7 +28,7 @@ def country_exposure_report(spark: SparkSession, tables_dir: str, cohort_asn: in
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system", "services")
     hosts = hosts.where(F.col("location.country_code").isNotNull())
-    measured = host_mismatches(host_insecurity(with_match_stats(hosts, t.advisories)), t.port_registry)
+    measured = host_mismatches(host_insecurity(with_match_stats(hosts, t.advisories, t.hosts)), t.port_registry)
     rows = measured.select(F.col("location.country_code").alias("country_code"), "autonomous_system",
                            "n_services", "n_insecure", "has_cve",
                            (F.col("n_services") > 0).cast("int").alias("with_service"),

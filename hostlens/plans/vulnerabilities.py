@@ -118,14 +118,15 @@ def register_cpe_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- host to advisory map -------------------------------------------------------------------
 
-def host_cve_map_from(hosts: DataFrame, advisories: DataFrame) -> DataFrame:
+def host_cve_map_from(hosts: DataFrame, advisories: DataFrame, scans: DataFrame | None = None) -> DataFrame:
     """(host_ip, cve_id, cpe) for every snapshot host and matching pattern occurrence.
 
-    Matches are found for distinct identifiers, then joined back to hosts by
-    identifier; adaptive execution broadcasts the match side when its runtime
-    size is small and splits a skewed identifier otherwise.
+    Matches are found for distinct identifiers (taken from the raw ``scans`` when
+    given, else from ``hosts``), then joined back to hosts by identifier; adaptive
+    execution broadcasts the match side when its runtime size is small and splits
+    a skewed identifier otherwise.
     """
-    matches = uri_matches(hosts, advisories)
+    matches = uri_matches(hosts if scans is None else scans, advisories)
     host_uris = hosts.select(ipv4().alias("host_ip"), F.col(URI).alias("uri")).where(is_valid_cpe(F.col("uri")))
     return host_uris.join(matches, "uri").select("host_ip", "cve_id", "cpe")
 
@@ -134,18 +135,24 @@ def host_cve_map(spark: SparkSession, tables_dir: str, target: str | None = None
     """Map each snapshot host to every advisory pattern matching its OS, stored as a table."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "operating_system")
-    return materialize(host_cve_map_from(hosts, t.advisories), target or f"{table_root(spark)}/host_cve_map")
+    return materialize(host_cve_map_from(hosts, t.advisories, t.hosts),
+                       target or f"{table_root(spark)}/host_cve_map")
 
 
 def uri_match_stats(hosts: DataFrame, advisories: DataFrame) -> DataFrame:
-    """Per matched identifier: match rows (repeats counted) and distinct advisories."""
+    """Per matched identifier of ``hosts``: match rows (repeats counted) and distinct advisories."""
     return (uri_matches(hosts, advisories).groupBy("uri")
             .agg(F.count(F.lit(1)).alias("match_count"), F.count_distinct("cve_id").alias("cve_count")))
 
 
-def with_match_stats(hosts: DataFrame, advisories: DataFrame) -> DataFrame:
-    """Add ``has_cve`` (0/1), ``match_count`` and ``cve_count`` per host without multiplying hosts."""
-    stats = uri_match_stats(hosts, advisories)
+def with_match_stats(hosts: DataFrame, advisories: DataFrame, scans: DataFrame | None = None) -> DataFrame:
+    """Add ``has_cve`` (0/1), ``match_count`` and ``cve_count`` per host without multiplying hosts.
+
+    Identifiers are matched from the raw ``scans`` when given (see
+    :func:`hostlens.plans.common.uri_matches`); the left join keeps exactly the
+    statistics of the identifiers ``hosts`` carry.
+    """
+    stats = uri_match_stats(hosts if scans is None else scans, advisories)
     joined = hosts.join(stats, F.col(URI) == stats["uri"], "left").drop("uri")
     return (joined.withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint"))
             .withColumn("cve_count", F.coalesce(F.col("cve_count"), F.lit(0)).cast("bigint"))
@@ -156,16 +163,16 @@ def host_cve_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot host with a 0/1 match flag, its match rows and distinct advisories."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "operating_system")
-    return with_match_stats(hosts, t.advisories).select(ipv4().alias("ipv4"), "has_cve", "match_count",
+    return with_match_stats(hosts, t.advisories, t.hosts).select(ipv4().alias("ipv4"), "has_cve", "match_count",
                                                         "cve_count")
 
 
 # ---- prevalence -----------------------------------------------------------------------------
 
 def cve_prevalence_from(hosts: DataFrame, advisories: DataFrame,
-                        cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
+                        cohort_asn: int = DEFAULT_COHORT_ASN, scans: DataFrame | None = None) -> DataFrame:
     """Per side (cohort, rest) and country: matched hosts, all hosts and the percentage."""
-    flagged = with_match_stats(hosts, advisories)
+    flagged = with_match_stats(hosts, advisories, scans)
     sided = with_sides(flagged, cohort_asn, ("cohort", "rest"))
     grouped = (sided.groupBy("side", F.col("location.country").alias("country"))
                .agg(F.min("location.country_code").alias("country_code"),
@@ -179,7 +186,7 @@ def cve_prevalence_by_country(spark: SparkSession, tables_dir: str,
     """Per side and country, hosts whose OS matches an advisory, all hosts, and the percentage."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system")
-    return cve_prevalence_from(hosts, t.advisories, cohort_asn)
+    return cve_prevalence_from(hosts, t.advisories, cohort_asn, t.hosts)
 
 
 def paired_prevalence(prevalence: DataFrame, min_hosts: int, inclusive: bool) -> DataFrame:
@@ -221,11 +228,11 @@ def cve_host_counts(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFA
     """
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "autonomous_system", "operating_system")
-    matches = uri_matches(hosts, t.advisories)
     is_cohort = cohort_flag(cohort_asn)
     per_uri = (hosts.groupBy(F.col(URI).alias("uri"))
                .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_cohort).alias("n_cohort"),
                     F.count_if(~is_cohort).alias("n_rest")))
+    matches = uri_matches(t.hosts, t.advisories).join(per_uri.select("uri"), "uri", "left_semi")
     pairs = matches.select("uri", "cve_id").distinct().join(per_uri, "uri")
     host_sums = (pairs.groupBy("cve_id")
                  .agg(F.sum("n").cast("bigint").alias("hosts"), F.sum("n_cohort").cast("bigint").alias("cohort_hosts"),
@@ -240,14 +247,14 @@ def cve_matches_by_os(spark: SparkSession, tables_dir: str, cohort_asn: int = DE
     hosts = snapshot(t.hosts, "autonomous_system", "operating_system")
     labelled = (hosts.withColumn("os", os_label(F.col("operating_system.vendor"), F.col("operating_system.product")))
                 .where(F.col("os").isNotNull()))
-    stats = uri_match_stats(labelled, t.advisories)
+    stats = uri_match_stats(t.hosts, t.advisories)
     per_uri = (with_sides(labelled, cohort_asn).groupBy("side", "os", F.col(URI).alias("uri"))
                .agg(F.count(F.lit(1)).alias("n")))
     counted = (per_uri.join(stats, "uri", "left").groupBy("side", "os")
                .agg(F.sum("n").cast("bigint").alias("hosts"),
                     F.sum(F.when(F.col("match_count") > 0, F.col("n")).otherwise(0)).cast("bigint")
                     .alias("hosts_with_cve")))
-    pairs = uri_matches(labelled, t.advisories).select("uri", "cve_id").distinct()
+    pairs = uri_matches(t.hosts, t.advisories).select("uri", "cve_id").distinct()
     cves = (per_uri.select("side", "os", "uri").join(pairs, "uri").groupBy("side", "os")
             .agg(F.count_distinct("cve_id").alias("distinct_cves")))
     return (counted.join(cves, ["side", "os"], "left")
@@ -258,7 +265,7 @@ def asn_exposure_ranking(spark: SparkSession, tables_dir: str, k: int = 50) -> D
     """The k networks with most snapshot hosts, with insecure-host and CVE-match shares."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "autonomous_system", "operating_system", "services")
-    flagged = with_match_stats(hosts.where(F.col("autonomous_system.asn").isNotNull()), t.advisories)
+    flagged = with_match_stats(hosts.where(F.col("autonomous_system.asn").isNotNull()), t.advisories, t.hosts)
     per_asn = (flagged.groupBy(F.col("autonomous_system.asn").alias("asn"))
                .agg(F.count(F.lit(1)).alias("hosts"),
                     F.count_if(has_insecure_service()).cast("bigint").alias("insecure_hosts"),
