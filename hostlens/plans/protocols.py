@@ -110,6 +110,56 @@ def tls_version_mix(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFA
     return counts.withColumn("share", safe_ratio(F.col("services"), total))
 
 
+def weak_protocol_breakdown(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
+    """Per side and country code: services, and those with weak TLS, SMB version 1 or weak SSH
+    ciphers, each with its share of the services.
+
+    Shows which protocol drives a country's insecure-service rate.  A service
+    can count under several protocols; ``insecure`` counts it once.  Counts are
+    array filters on the host row summed by one partially aggregated group-by,
+    so the services are never exploded.  Rows with no services are left out.
+    """
+    t = open_tables(spark, tables_dir)
+    hosts = host_snapshot(t, "location", "autonomous_system", "services")
+    checks = {"weak_tls": svc.weak_tls, "smbv1": svc.smbv1, "weak_ssh": svc.weak_ssh, "insecure": svc.insecure}
+
+    def counted(check):
+        return F.coalesce(F.size(F.filter("services", lambda e: e.isNotNull() & check(e))), F.lit(0))
+
+    per_host = (hosts.where(F.col("location.country_code").isNotNull())
+                .select("location", "autonomous_system",
+                        F.coalesce(F.array_size("services"), F.lit(0)).alias("services"),
+                        *[counted(check).alias(name) for name, check in checks.items()]))
+    grouped = (with_sides(per_host, cohort_asn)
+               .groupBy("side", F.col("location.country_code").alias("country_code"))
+               .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["services", *checks]])
+               .where(F.col("services") > 0))
+    return grouped.select("side", "country_code", "services", *checks,
+                          *[safe_ratio(F.col(name), F.col("services")).alias(f"{name}_share") for name in checks])
+
+
+def weak_ssh_cipher_counts(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
+    """Per side and lower-cased SSH cipher: services offering it in either direction, and whether
+    it counts as weak.
+
+    A service counts once per cipher however often it lists it.  The explode is
+    followed by partial aggregation on (side, cipher), a small key set, so even
+    a cipher every host offers is combined map-side.
+    """
+    t = open_tables(spark, tables_dir)
+    hosts = host_snapshot(t, "autonomous_system", "services")
+    kex = F.col("s.ssh.kex_init_message")
+    both = F.concat(F.coalesce(kex["client_to_server_ciphers"], F.array().cast("array<string>")),
+                    F.coalesce(kex["server_to_client_ciphers"], F.array().cast("array<string>")))
+    ciphers = F.array_distinct(F.filter(F.transform(both, lambda c: F.lower(c)), lambda c: c.isNotNull()))
+    offered = (hosts.select("autonomous_system", F.explode("services").alias("s"))
+               .where(F.col("s").isNotNull())
+               .select("autonomous_system", F.explode(ciphers).alias("cipher")))
+    return (with_sides(offered, cohort_asn).groupBy("side", "cipher")
+            .agg(F.count(F.lit(1)).alias("services"))
+            .withColumn("weak", svc.weak_cipher(F.col("cipher"))))
+
+
 def sampled_baseline_insecure_rates(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN,
                                     n: int = 10_000, seed: str | int = 0) -> DataFrame:
     """Cohort rates over all cohort hosts against a baseline of at most n sampled hosts per country."""

@@ -17,8 +17,9 @@ from hostlens import DEFAULT_COHORT_ASN
 from hostlens.functions.cpe import field_count, invalid_reason, is_valid_cpe, register_sql_functions, wildcard_count
 from hostlens.functions.labels import os_label, percentage
 from hostlens.functions.services import has_insecure_service
-from hostlens.operators.joins import attach_baseline
+from hostlens.operators.joins import attach_baseline, compare_cohorts
 from hostlens.operators.statistics import binomial_test
+from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import advisory_patterns, ipv4, open_tables, uri_matches
 from hostlens.session import table_root
 from hostlens.sources.hosts import cohort_flag, latest_records, snapshot, with_sides
@@ -189,6 +190,32 @@ def cve_prevalence_by_country(spark: SparkSession, tables_dir: str,
     return cve_prevalence_from(hosts, t.advisories, cohort_asn, t.hosts)
 
 
+def sampled_baseline_cve_prevalence(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN,
+                                    n: int = 10_000, seed: str | int = 0) -> DataFrame:
+    """Per country name: the CVE-match percentage of all cohort hosts beside that of a baseline
+    sample of at most ``n`` snapshot hosts per country.
+
+    The sample is drawn as in :func:`hostlens.plans.snapshot.sample_baseline` (same
+    seed, same hosts), evening out country sizes the way the baseline table does.
+    Match flags are computed once for the snapshot and shared by both sides.
+    """
+    t = open_tables(spark, tables_dir)
+    hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system")
+    flagged = with_match_stats(hosts.where(F.col("location.country").isNotNull()), t.advisories, t.hosts)
+    sample = stratified_sample(flagged.withColumn("_ipv4", ipv4()), ["location.country"], n, "_ipv4", seed)
+
+    def side(rows: DataFrame, prefix: str) -> DataFrame:
+        return (rows.groupBy(F.col("location.country").alias("country"))
+                .agg(F.count(F.lit(1)).alias(f"{prefix}_hosts"),
+                     F.sum("has_cve").cast("bigint").alias(f"{prefix}_with_cve"))
+                .withColumn(f"{prefix}_percentage",
+                            percentage(F.col(f"{prefix}_with_cve"), F.col(f"{prefix}_hosts"))))
+
+    return compare_cohorts(side(flagged.where(cohort_flag(cohort_asn)), "cohort"), side(sample, "baseline"),
+                           "country").select("country", "cohort_hosts", "cohort_with_cve", "cohort_percentage",
+                                             "baseline_hosts", "baseline_with_cve", "baseline_percentage")
+
+
 def paired_prevalence(prevalence: DataFrame, min_hosts: int, inclusive: bool) -> DataFrame:
     """Cohort rows with enough hosts, each beside the rest row of the same country (NULL = NULL)."""
     hosts = F.col("host_count")
