@@ -71,10 +71,27 @@ def insecure_rates_side_by_side(cohort_hosts: DataFrame, baseline_hosts: DataFra
 
 
 def insecure_service_rates_from(hosts: DataFrame, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
-    """Rates for a snapshot frame: hosts need a non-NULL country name; baseline = all hosts."""
-    located = hosts.where(F.col("location.country").isNotNull())
-    cohort = located.where(cohort_flag(cohort_asn))
-    return insecure_rates_side_by_side(cohort, located)
+    """Rates for a snapshot frame: hosts need a non-NULL country name; baseline = all hosts.
+
+    The cohort is a subset of the baseline, so both sides come from one pass:
+    rows are tagged with their sides, summed per (side, code) with map-side
+    partial aggregation, and the few resulting rows are pivoted into columns.
+    A NULL code stays one row per side, as a join on the code would leave it.
+    """
+    per_host = host_insecurity(hosts.where(F.col("location.country").isNotNull())).where(F.col("n_services") > 0)
+    sides = {"cohort": "cohort", "all": "baseline"}
+    per_side = (with_sides(per_host, cohort_asn, tuple(sides))
+                .groupBy("side", F.col("location.country_code").alias("country"))
+                .agg(F.sum("n_services").cast("bigint").alias("total"),
+                     F.sum("n_insecure").cast("bigint").alias("insecure")))
+    unpaired = F.when(F.col("country").isNull(), F.col("side"))
+    wide = per_side.groupBy("country", unpaired.alias("_unpaired")).agg(*[
+        F.sum(F.when(F.col("side") == side, F.col(measure))).cast("bigint").alias(f"{prefix}_{measure}")
+        for side, prefix in sides.items() for measure in ("total", "insecure")])
+    for prefix in sides.values():
+        wide = wide.withColumn(f"{prefix}_insecure_rate",
+                               safe_ratio(F.col(f"{prefix}_insecure"), F.col(f"{prefix}_total")))
+    return wide.select(*RATE_COLUMNS)
 
 
 def insecure_service_rates(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
