@@ -63,13 +63,15 @@ def collapse_tail(ranked: DataFrame, keys: Sequence[str], category: str, weight:
                   k: int = 9, label: str = "<other>") -> DataFrame:
     """Keep rows ranked 1..k; sum every lower-ranked row of a group into one ``label`` row.
 
-    Groups without a tail get no extra row.  Totals are preserved.
+    Groups without a tail get no extra row.  Totals are preserved.  One aggregation
+    over the ranked rows does both (the head rows pass through as groups of one),
+    so the input is computed once.
     """
-    head = ranked.where(F.col(rank) <= k).select(*keys, category, weight)
-    tail = (ranked.where(F.col(rank) > k).groupBy(*keys)
+    in_tail = F.col(rank) > k
+    bucket = F.when(in_tail, F.lit(label)).otherwise(F.col(category))
+    return (ranked.groupBy(*keys, in_tail.alias("_in_tail"), bucket.alias("_bucket"))
             .agg(F.sum(weight).cast("bigint").alias(weight))
-            .select(*keys, F.lit(label).alias(category), weight))
-    return head.unionByName(tail)
+            .select(*keys, F.col("_bucket").alias(category), weight))
 
 
 def column_summary(df: DataFrame, col: str) -> DataFrame:

@@ -23,6 +23,7 @@ from hostlens.plans.common import open_tables
 from hostlens.plans.protocols import insecure_service_rates, insecurity_ratios
 from hostlens.plans.vulnerabilities import cve_prevalence_by_country
 from hostlens.session import ensure_checkpoint_dir
+from hostlens.sources.sinks import settle
 
 # ---- wealth -------------------------------------------------------------------------------------
 
@@ -63,7 +64,8 @@ def wealth_points(rates: DataFrame, countries: DataFrame, wealth: DataFrame) ->
 def _wealth_inputs(spark: SparkSession, tables_dir: str, cohort_asn: int) -> tuple[DataFrame, DataFrame]:
     t = open_tables(spark, tables_dir)
     rates = insecure_service_rates(spark, tables_dir, cohort_asn)
-    return rates, wealth_points(rates, t.countries, t.wealth)
+    # The fit and the residuals both read the points: settle them so the hosts are read once.
+    return rates, settle(wealth_points(rates, t.countries, t.wealth))
 
 
 def wealth_insecurity_fit(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
@@ -163,7 +165,7 @@ def rurality_cve_points(spark: SparkSession, tables_dir: str, cohort_asn: int =
     """Per country: the cohort's CVE-match rate beside the 2023 rural share (both present, rate > 0)."""
     t = open_tables(spark, tables_dir)
     rural = indicator_for_year(t.rurality, "iso_a2", 2023, out="rural_pct")
-    return rurality_points_from(cve_prevalence_by_country(spark, tables_dir, cohort_asn), rural)
+    return settle(rurality_points_from(cve_prevalence_by_country(spark, tables_dir, cohort_asn), rural))
 
 
 # ---- robust local regression ---------------------------------------------------------------------

@@ -16,6 +16,7 @@ from hostlens.operators.aggregates import collapse_tail, share_of_total
 from hostlens.operators.windows import grouped_cdf, stack_offsets, top_n_per_group
 from hostlens.plans.common import open_tables
 from hostlens.sources.hosts import snapshot, with_sides
+from hostlens.sources.sinks import settle
 
 # Continents drawn in the composition bars, in display order.
 COMPOSITION_CONTINENTS = ("Africa", "Asia", "Europe", "North America", "Oceania", "South America")
@@ -188,7 +189,7 @@ def interpolate_curve(knots: DataFrame, grid: DataFrame, keys: list[str], x: str
 
 def open_ports_curves_from(cdf: DataFrame, points: int = 300) -> DataFrame:
     """Per side, every continent's distribution resampled on one shared logarithmic grid."""
-    knots = cdf.where(F.col("num_open_ports") > 0)
+    knots = settle(cdf.where(F.col("num_open_ports") > 0))
     side_range = Window.partitionBy("side")
     bounds = (knots.groupBy("side", "continent").agg(F.min("num_open_ports").alias("lo"),
                                                     F.max("num_open_ports").alias("hi"))

@@ -17,6 +17,7 @@ from hostlens.operators.joins import cover_regions, port_mismatches
 from hostlens.plans.common import host_mismatches, open_tables
 from hostlens.plans.protocols import exploded_services
 from hostlens.sources.hosts import snapshot, with_sides
+from hostlens.sources.sinks import settle
 
 # The two countries always shown after the top six in the breakdown.
 PINNED_COUNTRIES = ("Peru", "Philippines")
@@ -105,8 +106,8 @@ def mismatch_breakdown(spark: SparkSession, tables_dir: str, cohort_asn: int = D
     Only services with a value in at least one cohort row are listed; a missing
     share is 0.  A pinned country already in the top k appears twice.
     """
-    cohort = (nonstandard_ports_by_country(spark, tables_dir, cohort_asn).where(F.col("side") == "cohort")
-              .drop("side").withColumn("country", normalize_country(F.col("country"))))
+    cohort = settle(nonstandard_ports_by_country(spark, tables_dir, cohort_asn).where(F.col("side") == "cohort")
+                    .drop("side").withColumn("country", normalize_country(F.col("country"))))
     order = [F.col("hosts_with_nonstandard_ports").desc(), F.col("country").asc()]
     top = (cohort.orderBy(*order).limit(k)
            .withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint")))
@@ -128,7 +129,7 @@ def mismatch_breakdown(spark: SparkSession, tables_dir: str, cohort_asn: int = D
 def baseline_for_cohort_countries(spark: SparkSession, tables_dir: str,
                                   cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """All-host rows restricted to countries present on the cohort side (names stripped)."""
-    rows = nonstandard_ports_by_country(spark, tables_dir, cohort_asn)
+    rows = settle(nonstandard_ports_by_country(spark, tables_dir, cohort_asn))
     key = strip_spaces(F.col("country"))
     cohort_keys = rows.where(F.col("side") == "cohort").select(key.alias("_k"))
     baseline = rows.where(F.col("side") == "all").withColumn("_k", key)
@@ -158,8 +159,8 @@ def mismatch_difference_by_region(spark: SparkSession, tables_dir: str,
     """For every map region: cohort minus all-host share of hosts on non-standard ports, and that
     difference scaled around zero."""
     t = open_tables(spark, tables_dir)
-    rows = nonstandard_ports_by_country(spark, tables_dir, cohort_asn).withColumn(
-        "name", normalize_country(F.col("country")))
+    rows = settle(nonstandard_ports_by_country(spark, tables_dir, cohort_asn).withColumn(
+        "name", normalize_country(F.col("country"))))
     cohort = rows.where(F.col("side") == "cohort").select("name", F.col("proportion_nonstandard").alias("_c"))
     everyone = rows.where(F.col("side") == "all").select("name", F.col("proportion_nonstandard").alias("_a"))
     diff = cohort.join(everyone, "name").select("name", (F.col("_c") - F.col("_a")).alias("diff"))

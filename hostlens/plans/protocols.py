@@ -14,6 +14,7 @@ from hostlens.operators.statistics import compare_proportions
 from hostlens.operators.windows import positional_ecdf, stratified_sample
 from hostlens.plans.common import host_insecurity, host_snapshot, ipv4, open_tables
 from hostlens.sources.hosts import cohort_flag, with_sides
+from hostlens.sources.sinks import settle
 
 RATE_COLUMNS = ["country", "cohort_total", "cohort_insecure", "cohort_insecure_rate",
                 "baseline_total", "baseline_insecure", "baseline_insecure_rate"]
@@ -55,7 +56,12 @@ def service_rates(hosts: DataFrame, prefix: str) -> DataFrame:
     Services are counted per host with array functions and summed, so the nested
     list is never exploded; hosts without services add nothing (as after an unnest).
     """
-    per_host = host_insecurity(hosts).where(F.col("n_services") > 0)
+    return summed_service_rates(host_insecurity(hosts), prefix)
+
+
+def summed_service_rates(per_host: DataFrame, prefix: str) -> DataFrame:
+    """:func:`service_rates` for rows that already carry ``n_services`` and ``n_insecure``."""
+    per_host = per_host.where(F.col("n_services") > 0)
     return (per_host.groupBy(F.col("location.country_code").alias("country"))
             .agg(F.sum("n_services").cast("bigint").alias(f"{prefix}_total"),
                  F.sum("n_insecure").cast("bigint").alias(f"{prefix}_insecure"))
@@ -182,10 +188,15 @@ def sampled_baseline_insecure_rates(spark: SparkSession, tables_dir: str, cohort
     """Cohort rates over all cohort hosts against a baseline of at most n sampled hosts per country."""
     t = open_tables(spark, tables_dir)
     hosts = host_snapshot(t, "location", "autonomous_system", "services")
-    sample = stratified_sample(hosts.withColumn("_ipv4", ipv4()), ["location.country"], n, "_ipv4", seed)
-    has_country = F.col("location.country").isNotNull()
-    return insecure_rates_side_by_side(hosts.where(has_country & cohort_flag(cohort_asn)),
-                                       sample.where(has_country))
+    # Per-host counts are settled as a narrow table, so the cohort side and the sample
+    # read the snapshot once and never carry the nested services.
+    per_host = settle(host_insecurity(hosts.where(F.col("location.country").isNotNull()))
+                      .select(ipv4().alias("_ipv4"), "location", cohort_flag(cohort_asn).alias("_cohort"),
+                              "n_services", "n_insecure"))
+    sample = stratified_sample(per_host, ["location.country"], n, "_ipv4", seed)
+    joined = compare_cohorts(summed_service_rates(per_host.where(F.col("_cohort")), "cohort"),
+                             summed_service_rates(sample, "baseline"), "country")
+    return joined.select(*RATE_COLUMNS)
 
 
 def insecurity_ratios(rates: DataFrame) -> DataFrame:

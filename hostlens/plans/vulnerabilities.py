@@ -23,7 +23,7 @@ from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import advisory_patterns, ipv4, open_tables, uri_matches
 from hostlens.session import table_root
 from hostlens.sources.hosts import cohort_flag, latest_records, snapshot, with_sides
-from hostlens.sources.sinks import materialize
+from hostlens.sources.sinks import materialize, settle
 
 URI = "operating_system.uniform_resource_identifier"
 # Feed times are text like 2021-03-04T12:30Z; X reads the Z as UTC whatever the session zone.
@@ -197,21 +197,24 @@ def sampled_baseline_cve_prevalence(spark: SparkSession, tables_dir: str, cohort
 
     The sample is drawn as in :func:`hostlens.plans.snapshot.sample_baseline` (same
     seed, same hosts), evening out country sizes the way the baseline table does.
-    Match flags are computed once for the snapshot and shared by both sides.
+    Match flags are computed once per snapshot host and settled as a narrow table
+    that both sides read.
     """
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system")
-    flagged = with_match_stats(hosts.where(F.col("location.country").isNotNull()), t.advisories, t.hosts)
-    sample = stratified_sample(flagged.withColumn("_ipv4", ipv4()), ["location.country"], n, "_ipv4", seed)
+    flagged = settle(with_match_stats(hosts.where(F.col("location.country").isNotNull()), t.advisories, t.hosts)
+                     .select(ipv4().alias("_ipv4"), F.col("location.country").alias("country"),
+                             cohort_flag(cohort_asn).alias("_cohort"), "has_cve"))
+    sample = stratified_sample(flagged, ["country"], n, "_ipv4", seed)
 
     def side(rows: DataFrame, prefix: str) -> DataFrame:
-        return (rows.groupBy(F.col("location.country").alias("country"))
+        return (rows.groupBy("country")
                 .agg(F.count(F.lit(1)).alias(f"{prefix}_hosts"),
                      F.sum("has_cve").cast("bigint").alias(f"{prefix}_with_cve"))
                 .withColumn(f"{prefix}_percentage",
                             percentage(F.col(f"{prefix}_with_cve"), F.col(f"{prefix}_hosts"))))
 
-    return compare_cohorts(side(flagged.where(cohort_flag(cohort_asn)), "cohort"), side(sample, "baseline"),
+    return compare_cohorts(side(flagged.where(F.col("_cohort")), "cohort"), side(sample, "baseline"),
                            "country").select("country", "cohort_hosts", "cohort_with_cve", "cohort_percentage",
                                              "baseline_hosts", "baseline_with_cve", "baseline_percentage")
 
@@ -219,6 +222,7 @@ def sampled_baseline_cve_prevalence(spark: SparkSession, tables_dir: str, cohort
 def paired_prevalence(prevalence: DataFrame, min_hosts: int, inclusive: bool) -> DataFrame:
     """Cohort rows with enough hosts, each beside the rest row of the same country (NULL = NULL)."""
     hosts = F.col("host_count")
+    prevalence = settle(prevalence)
     cohort = prevalence.where((F.col("side") == "cohort") & ((hosts >= min_hosts) if inclusive else (hosts > min_hosts)))
     rest = prevalence.where(F.col("side") == "rest").select("country", "hosts_with_cve", "host_count",
                                                              "percentage_with_cve")
@@ -256,10 +260,10 @@ def cve_host_counts(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFA
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "autonomous_system", "operating_system")
     is_cohort = cohort_flag(cohort_asn)
-    per_uri = (hosts.groupBy(F.col(URI).alias("uri"))
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_cohort).alias("n_cohort"),
-                    F.count_if(~is_cohort).alias("n_rest")))
-    matches = uri_matches(t.hosts, t.advisories).join(per_uri.select("uri"), "uri", "left_semi")
+    per_uri = settle(hosts.groupBy(F.col(URI).alias("uri"))
+                     .agg(F.count(F.lit(1)).alias("n"), F.count_if(is_cohort).alias("n_cohort"),
+                          F.count_if(~is_cohort).alias("n_rest")))
+    matches = settle(uri_matches(t.hosts, t.advisories).join(per_uri.select("uri"), "uri", "left_semi"))
     pairs = matches.select("uri", "cve_id").distinct().join(per_uri, "uri")
     host_sums = (pairs.groupBy("cve_id")
                  .agg(F.sum("n").cast("bigint").alias("hosts"), F.sum("n_cohort").cast("bigint").alias("cohort_hosts"),
@@ -275,8 +279,8 @@ def cve_matches_by_os(spark: SparkSession, tables_dir: str, cohort_asn: int = DE
     labelled = (hosts.withColumn("os", os_label(F.col("operating_system.vendor"), F.col("operating_system.product")))
                 .where(F.col("os").isNotNull()))
     stats = uri_match_stats(t.hosts, t.advisories)
-    per_uri = (with_sides(labelled, cohort_asn).groupBy("side", "os", F.col(URI).alias("uri"))
-               .agg(F.count(F.lit(1)).alias("n")))
+    per_uri = settle(with_sides(labelled, cohort_asn).groupBy("side", "os", F.col(URI).alias("uri"))
+                     .agg(F.count(F.lit(1)).alias("n")))
     counted = (per_uri.join(stats, "uri", "left").groupBy("side", "os")
                .agg(F.sum("n").cast("bigint").alias("hosts"),
                     F.sum(F.when(F.col("match_count") > 0, F.col("n")).otherwise(0)).cast("bigint")

@@ -17,7 +17,10 @@ def test_rates_prune_columns_and_avoid_python(spark):
     assert "EvalPython" not in text
     scans = [line for line in text.splitlines() if "FileScan parquet" in line or "ReadSchema" in line]
     assert scans and all("operating_system" not in s and "ports_list" not in s for s in scans)
-    assert "Generate" not in text  # services are counted with array functions, not exploded
+    # Services are counted with array functions, not exploded: the only generator tags
+    # each host's already-computed counts with its comparison sides.
+    generators = [line for line in text.splitlines() if "Generate" in line]
+    assert all("explode(services" not in g and "n_services" in g for g in generators)
 
 
 def test_cpe_match_is_an_equi_join(spark):
