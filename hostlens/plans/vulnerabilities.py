@@ -119,15 +119,23 @@ def register_cpe_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- host to advisory map -------------------------------------------------------------------
 
+# Largest number of (identifier, pattern) match rows shipped to every task as a broadcast.
+MAX_BROADCAST_MATCHES = 500_000
+
+
 def host_cve_map_from(hosts: DataFrame, advisories: DataFrame, scans: DataFrame | None = None) -> DataFrame:
     """(host_ip, cve_id, cpe) for every snapshot host and matching pattern occurrence.
 
     Matches are found for distinct identifiers (taken from the raw ``scans`` when
-    given, else from ``hosts``), then joined back to hosts by identifier; adaptive
-    execution broadcasts the match side when its runtime size is small and splits
-    a skewed identifier otherwise.
+    given, else from ``hosts``) and settled.  Each match row fans out to every
+    host carrying its identifier, so the hosts must be the streamed side: when
+    the counted matches fit :data:`MAX_BROADCAST_MATCHES` they are broadcast and
+    every host partition produces its own rows; otherwise a shuffle join on the
+    identifier lets adaptive execution split an identifier shared by many hosts.
     """
-    matches = uri_matches(hosts if scans is None else scans, advisories)
+    matches = settle(uri_matches(hosts if scans is None else scans, advisories))
+    if matches.count() <= MAX_BROADCAST_MATCHES:
+        matches = F.broadcast(matches)
     host_uris = hosts.select(ipv4().alias("host_ip"), F.col(URI).alias("uri")).where(is_valid_cpe(F.col("uri")))
     return host_uris.join(matches, "uri").select("host_ip", "cve_id", "cpe")
 
