@@ -14,7 +14,8 @@ from hostlens.sources.catalog import Tables
 from hostlens.sources.hosts import snapshot
 
 __all__ = ["DEFAULT_COHORT_ASN", "Tables", "open_tables", "host_snapshot", "ipv4", "advisory_patterns",
-           "valid_patterns", "matched_uris", "uri_matches", "host_insecurity", "host_mismatches"]
+           "valid_patterns", "matched_uris", "uri_matches", "host_insecurity", "host_mismatches",
+           "insecurity_measures", "measured_snapshot", "mismatch_names"]
 
 
 def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -79,16 +80,33 @@ def with_cve_flag(hosts: DataFrame, advisories: DataFrame, flag: str = "has_cve"
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(0)).cast("int"))
 
 
+def insecurity_measures() -> dict[str, Column]:
+    """``n_services`` (every element of the list) and ``n_insecure`` of a host record, 0 for a
+    NULL or empty list."""
+    return {"n_services": F.coalesce(F.array_size("services"), F.lit(0)).cast("bigint"),
+            "n_insecure": insecure_service_count().cast("bigint")}
+
+
 def host_insecurity(hosts: DataFrame) -> DataFrame:
-    """Add ``n_services`` (every element of the list) and ``n_insecure`` per host, 0 for a NULL
-    or empty list."""
-    return (hosts.withColumn("n_services", F.coalesce(F.array_size("services"), F.lit(0)).cast("bigint"))
-            .withColumn("n_insecure", insecure_service_count().cast("bigint")))
+    """Add :func:`insecurity_measures` to host rows that carry ``services``."""
+    return hosts.withColumns(insecurity_measures())
+
+
+def measured_snapshot(t: Tables, carry: tuple[str, ...], measures: dict[str, Column]) -> DataFrame:
+    """Snapshot rows with ``carry`` columns and per-host ``measures`` over the services, computed
+    before the per-address shuffle so the nested services never cross the network."""
+    columns = tuple(dict.fromkeys((*carry, "location", "autonomous_system", "services")))
+    return snapshot(t.hosts, *columns, derive=measures, carry=carry)
 
 
 def host_mismatches(hosts: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``mismatches``: the lower-cased names of services whose name is registered but whose
     port differs from the registered one (no trimming; NULL port or name never mismatches)."""
+    return hosts.withColumn("mismatches", mismatch_names(registry))
+
+
+def mismatch_names(registry: DataFrame) -> Column:
+    """The ``mismatches`` list of :func:`host_mismatches` as an expression over ``services``."""
     lookup = registry_lookup(registry)
     pairs = F.arrays_zip(F.col("services.service_name").alias("name"), F.col("services.port").alias("port"))
 
@@ -97,4 +115,4 @@ def host_mismatches(hosts: DataFrame, registry: DataFrame) -> DataFrame:
         return F.coalesce(reg.isNotNull() & e["port"].isNotNull() & (e["port"] != reg), F.lit(False))
 
     names = F.transform(F.filter(pairs, mismatch), lambda e: F.lower(e["name"]))
-    return hosts.withColumn("mismatches", F.coalesce(names, F.array().cast("array<string>")))
+    return F.coalesce(names, F.array().cast("array<string>"))

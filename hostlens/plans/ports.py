@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.functions.labels import normalize_country, strip_spaces
 from hostlens.operators.joins import cover_regions, port_mismatches
-from hostlens.plans.common import host_mismatches, open_tables
+from hostlens.plans.common import host_mismatches, measured_snapshot, mismatch_names, open_tables
 from hostlens.plans.protocols import exploded_services
 from hostlens.sources.hosts import snapshot, with_sides
 from hostlens.sources.sinks import settle
@@ -42,8 +42,9 @@ def nonstandard_ports_from(hosts: DataFrame, registry: DataFrame, cohort_asn: in
     """Per side and country: hosts with a mismatching service among hosts with any service,
     their proportion, and each registered service's share of the mismatching services."""
     names = registry_names(registry)
-    per_host = (host_mismatches(hosts.where((F.array_size("services") > 0)
-                                            & F.col("location.country").isNotNull()), registry)
+    if "mismatches" not in hosts.columns:
+        hosts = host_mismatches(hosts, registry).withColumn("n_services", F.array_size("services"))
+    per_host = (hosts.where((F.col("n_services") > 0) & F.col("location.country").isNotNull())
                 .select(F.col("location.country").alias("country"), "autonomous_system", "mismatches"))
     counts = [F.sum(F.size(F.filter("mismatches", _equals(v)))).alias(f"_n_{v}") for v in names]
     grouped = (with_sides(per_host, cohort_asn, sides).groupBy("side", "country")
@@ -61,7 +62,8 @@ def nonstandard_ports_by_country(spark: SparkSession, tables_dir: str,
                                  cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Per side and country, hosts running a registered service on another port, and service shares."""
     t = open_tables(spark, tables_dir)
-    hosts = snapshot(t.hosts, "location", "autonomous_system", "services")
+    measures = {"mismatches": mismatch_names(t.port_registry), "n_services": F.array_size("services")}
+    hosts = measured_snapshot(t, ("location", "autonomous_system"), measures)
     return nonstandard_ports_from(hosts, t.port_registry, cohort_asn)
 
 

@@ -12,7 +12,7 @@ from hostlens.operators.aggregates import first_non_null
 from hostlens.operators.joins import compare_cohorts, cover_regions
 from hostlens.operators.statistics import compare_proportions
 from hostlens.operators.windows import positional_ecdf, stratified_sample
-from hostlens.plans.common import host_insecurity, host_snapshot, ipv4, open_tables
+from hostlens.plans.common import host_insecurity, host_snapshot, insecurity_measures, ipv4, measured_snapshot, open_tables
 from hostlens.sources.hosts import cohort_flag, with_sides
 from hostlens.sources.sinks import settle
 
@@ -76,15 +76,17 @@ def insecure_rates_side_by_side(cohort_hosts: DataFrame, baseline_hosts: DataFra
     return joined.select(*RATE_COLUMNS)
 
 
-def insecure_service_rates_from(hosts: DataFrame, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
-    """Rates for a snapshot frame: hosts need a non-NULL country name; baseline = all hosts.
+def insecure_service_rates_from(per_host: DataFrame, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
+    """Rates for snapshot hosts with per-host ``n_services`` and ``n_insecure`` (see
+    :func:`hostlens.plans.common.insecurity_measures`): hosts need a non-NULL country name;
+    baseline = all hosts.
 
     The cohort is a subset of the baseline, so both sides come from one pass:
     rows are tagged with their sides, summed per (side, code) with map-side
     partial aggregation, and the few resulting rows are pivoted into columns.
     A NULL code stays one row per side, as a join on the code would leave it.
     """
-    per_host = host_insecurity(hosts.where(F.col("location.country").isNotNull())).where(F.col("n_services") > 0)
+    per_host = per_host.where(F.col("location.country").isNotNull() & (F.col("n_services") > 0))
     sides = {"cohort": "cohort", "all": "baseline"}
     per_side = (with_sides(per_host, cohort_asn, tuple(sides))
                 .groupBy("side", F.col("location.country_code").alias("country"))
@@ -103,15 +105,15 @@ def insecure_service_rates_from(hosts: DataFrame, cohort_asn: int = DEFAULT_COHO
 def insecure_service_rates(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Per country code, services and weak-protocol services for the cohort and for all hosts."""
     t = open_tables(spark, tables_dir)
-    hosts = host_snapshot(t, "location", "autonomous_system", "services")
-    return insecure_service_rates_from(hosts, cohort_asn)
+    per_host = measured_snapshot(t, ("location", "autonomous_system"), insecurity_measures())
+    return insecure_service_rates_from(per_host, cohort_asn)
 
 
 def insecure_hosts_by_country(spark: SparkSession, tables_dir: str,
                               cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Per side and country code: hosts with an insecure service among hosts with any service."""
     t = open_tables(spark, tables_dir)
-    per_host = host_insecurity(host_snapshot(t, "location", "autonomous_system", "services"))
+    per_host = measured_snapshot(t, ("location", "autonomous_system"), insecurity_measures())
     sided = with_sides(per_host.where(F.col("n_services") > 0), cohort_asn)
     return (sided.groupBy("side", F.col("location.country_code").alias("country_code"))
             .agg(F.count(F.lit(1)).alias("hosts"),
@@ -143,16 +145,17 @@ def weak_protocol_breakdown(spark: SparkSession, tables_dir: str, cohort_asn: in
     so the services are never exploded.  Rows with no services are left out.
     """
     t = open_tables(spark, tables_dir)
-    hosts = host_snapshot(t, "location", "autonomous_system", "services")
     checks = {"weak_tls": svc.weak_tls, "smbv1": svc.smbv1, "weak_ssh": svc.weak_ssh, "insecure": svc.insecure}
 
     def counted(check):
         return F.coalesce(F.size(F.filter("services", lambda e: e.isNotNull() & check(e))), F.lit(0))
 
+    measures = {"n_services": F.coalesce(F.array_size("services"), F.lit(0)),
+                **{f"n_{name}": counted(check) for name, check in checks.items()}}
+    hosts = measured_snapshot(t, ("location", "autonomous_system"), measures)
     per_host = (hosts.where(F.col("location.country_code").isNotNull())
-                .select("location", "autonomous_system",
-                        F.coalesce(F.array_size("services"), F.lit(0)).alias("services"),
-                        *[counted(check).alias(name) for name, check in checks.items()]))
+                .select("location", "autonomous_system", F.col("n_services").alias("services"),
+                        *[F.col(f"n_{name}").alias(name) for name in checks]))
     grouped = (with_sides(per_host, cohort_asn)
                .groupBy("side", F.col("location.country_code").alias("country_code"))
                .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["services", *checks]])
@@ -187,10 +190,10 @@ def sampled_baseline_insecure_rates(spark: SparkSession, tables_dir: str, cohort
                                     n: int = 10_000, seed: str | int = 0) -> DataFrame:
     """Cohort rates over all cohort hosts against a baseline of at most n sampled hosts per country."""
     t = open_tables(spark, tables_dir)
-    hosts = host_snapshot(t, "location", "autonomous_system", "services")
+    hosts = measured_snapshot(t, ("location", "autonomous_system"), insecurity_measures())
     # Per-host counts are settled as a narrow table, so the cohort side and the sample
     # read the snapshot once and never carry the nested services.
-    per_host = settle(host_insecurity(hosts.where(F.col("location.country").isNotNull()))
+    per_host = settle(hosts.where(F.col("location.country").isNotNull())
                       .select(ipv4().alias("_ipv4"), "location", cohort_flag(cohort_asn).alias("_cohort"),
                               "n_services", "n_insecure"))
     sample = stratified_sample(per_host, ["location.country"], n, "_ipv4", seed)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.functions.labels import safe_ratio
-from hostlens.plans.common import host_insecurity, host_mismatches, open_tables
+from hostlens.plans.common import insecurity_measures, measured_snapshot, mismatch_names, open_tables
 from hostlens.plans.exposure import open_ports_cdf, os_share_by_continent
 from hostlens.plans.ports import nonstandard_ports_by_country
 from hostlens.plans.protocols import insecure_service_rates
 from hostlens.plans.vulnerabilities import cve_prevalence_by_country, with_match_stats
 from hostlens.session import table_root
-from hostlens.sources.hosts import snapshot, with_sides
+from hostlens.sources.hosts import with_sides
 from hostlens.sources.sinks import export_table
 
 
@@ -26,13 +26,14 @@ def country_exposure_report(spark: SparkSession, tables_dir: str, cohort_asn: in
     keyed on (side, code) over a single snapshot scan.
     """
     t = open_tables(spark, tables_dir)
-    hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system", "services")
+    measures = {**insecurity_measures(), "n_mismatches": F.size(mismatch_names(t.port_registry))}
+    hosts = measured_snapshot(t, ("location", "autonomous_system", "operating_system"), measures)
     hosts = hosts.where(F.col("location.country_code").isNotNull())
-    measured = host_mismatches(host_insecurity(with_match_stats(hosts, t.advisories, t.hosts)), t.port_registry)
+    measured = with_match_stats(hosts, t.advisories, t.hosts)
     rows = measured.select(F.col("location.country_code").alias("country_code"), "autonomous_system",
                            "n_services", "n_insecure", "has_cve",
                            (F.col("n_services") > 0).cast("int").alias("with_service"),
-                           (F.size("mismatches") > 0).cast("int").alias("with_mismatch"))
+                           (F.col("n_mismatches") > 0).cast("int").alias("with_mismatch"))
     per_side = (with_sides(rows, cohort_asn).groupBy("side", "country_code")
                 .agg(F.sum("n_services").alias("services"), F.sum("n_insecure").alias("insecure"),
                      F.count(F.lit(1)).alias("hosts"), F.sum("has_cve").alias("cve_hosts"),

@@ -23,6 +23,7 @@ def split_valid_addresses(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 COMPLETENESS = "_completeness"
+TIEBREAK = "_tiebreak"
 
 
 def completeness(df: DataFrame, skip: tuple[str, ...] = ("host_identifier", "last_updated_at")) -> Column:
@@ -53,25 +54,41 @@ def latest_records(hosts: DataFrame, key: str = "host_identifier.ipv4",
     repeated address costs no more than a single row downstream.  Project the
     columns a job needs before calling this: the window then reads only those.
     """
-    tiebreak = F.xxhash64(*[F.col(c) for c in hosts.columns])
+    tiebreak = F.col(TIEBREAK) if TIEBREAK in hosts.columns else F.xxhash64(*[F.col(c) for c in hosts.columns])
     complete = F.col(COMPLETENESS) if COMPLETENESS in hosts.columns else completeness(hosts)
     w = Window.partitionBy(F.col(key)).orderBy(F.col(order).desc(), complete.desc(), tiebreak.desc())
     return (hosts.withColumn("_latest_rank", F.row_number().over(w))
             .where(F.col("_latest_rank") == 1).drop("_latest_rank"))
 
 
-def snapshot(hosts: DataFrame, *columns: str) -> DataFrame:
+def snapshot(hosts: DataFrame, *columns: str, derive: dict[str, Column] | None = None,
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """The host snapshot: valid addresses only, latest record per address.
 
     ``columns`` restricts the top-level host columns carried along (address and
     refresh time are always kept); with none given every column is kept.
+
+    With ``derive`` (name -> expression over the raw record), the per-record
+    measures are computed before the per-address shuffle and only they, the
+    ``carry`` columns, address and refresh time travel through it: a job that
+    needs counts over the nested services then never shuffles the services
+    themselves.  The record is still chosen on the full ``columns`` projection
+    (its completeness and row hash are scored first), so the same record wins
+    as without ``derive``.
     """
     keep = ["host_identifier", "last_updated_at"]
     if columns:
         keep += [c for c in columns if c not in keep]
         hosts = hosts.select(*keep)
     good, _ = split_valid_addresses(hosts)
-    return latest_records(good)
+    if derive is None:
+        return latest_records(good)
+    scored = good.select(*good.columns,
+                         completeness(good).alias(COMPLETENESS),
+                         F.xxhash64(*[F.col(c) for c in good.columns]).alias(TIEBREAK))
+    narrow = scored.select("host_identifier", "last_updated_at", *carry, COMPLETENESS, TIEBREAK,
+                           *[expr.alias(name) for name, expr in derive.items()])
+    return latest_records(narrow).drop(COMPLETENESS, TIEBREAK)
 
 
 def cohort_flag(cohort_asn: int) -> Column:
