@@ -98,23 +98,31 @@ def cohort_os_share_gap(spark: SparkSession, tables_dir: str, cohort_asn: int =
 # ---- open ports ---------------------------------------------------------------------------------
 
 def open_port_frequency_from(hosts: DataFrame, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
-    """Hosts per side, continent and open-port count (hosts need a continent and a port list)."""
-    rows = (hosts.where(F.col("location.continent").isNotNull() & F.col("ports_list").isNotNull())
-            .select(F.col("location.continent").alias("continent"), "autonomous_system",
-                    F.array_size("ports_list").cast("bigint").alias("num_open_ports")))
+    """Hosts per side, continent and open-port count (hosts need a continent and a port list).
+
+    ``hosts`` carries ``num_open_ports`` (see :func:`port_count_snapshot`) or ``ports_list``.
+    """
+    if "num_open_ports" not in hosts.columns:
+        hosts = hosts.withColumn("num_open_ports", F.array_size("ports_list").cast("bigint"))
+    rows = (hosts.where(F.col("location.continent").isNotNull() & F.col("num_open_ports").isNotNull())
+            .select(F.col("location.continent").alias("continent"), "autonomous_system", "num_open_ports"))
     return (with_sides(rows, cohort_asn).groupBy("side", "continent", "num_open_ports")
             .agg(F.count(F.lit(1)).alias("hosts")))
 
 
-def _port_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def port_count_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot hosts with ``num_open_ports`` (NULL for a NULL list), counted before the
+    per-address shuffle so port lists of thousands of entries never cross the network."""
     t = open_tables(spark, tables_dir)
-    return snapshot(t.hosts, "location", "autonomous_system", "ports_list")
+    return snapshot(t.hosts, "location", "autonomous_system", "ports_list",
+                    derive={"num_open_ports": F.array_size("ports_list").cast("bigint")},
+                    carry=("location", "autonomous_system"))
 
 
 def open_port_count_frequency(spark: SparkSession, tables_dir: str,
                               cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Per side and continent, the number of snapshot hosts with each open-port count."""
-    return open_port_frequency_from(_port_hosts(spark, tables_dir), cohort_asn)
+    return open_port_frequency_from(port_count_snapshot(spark, tables_dir), cohort_asn)
 
 
 def open_ports_cdf(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
@@ -132,10 +140,10 @@ def approx_open_port_quantiles(spark: SparkSession, tables_dir: str, cohort_asn:
     a third of all hosts is summarised map-side like any other; the rank error is
     at most n / ``accuracy``.
     """
-    hosts = _port_hosts(spark, tables_dir)
-    rows = (hosts.where(F.col("location.continent").isNotNull() & F.col("ports_list").isNotNull())
+    hosts = port_count_snapshot(spark, tables_dir)
+    rows = (hosts.where(F.col("location.continent").isNotNull() & F.col("num_open_ports").isNotNull())
             .select(F.col("location.continent").alias("continent"), "autonomous_system",
-                    F.array_size("ports_list").cast("bigint").alias("v")))
+                    F.col("num_open_ports").alias("v")))
     qs = F.percentile_approx("v", [0.25, 0.5, 0.75, 0.9, 0.99], accuracy)
     return (with_sides(rows, cohort_asn).groupBy("side", "continent").agg(qs.alias("q"))
             .select("side", "continent", *[F.col("q")[i].cast("bigint").alias(name) for i, name in

@@ -122,14 +122,17 @@ def insecure_hosts_by_country(spark: SparkSession, tables_dir: str,
 
 
 def tls_version_mix(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
-    """Per side and country code, services by negotiated TLS version as reported (NULL is a version)."""
+    """Per side and country code, services by negotiated TLS version as reported (NULL is a version).
+
+    Each host's list of reported versions (one per service with TLS details) is
+    taken before the per-address shuffle, so only those strings cross the network.
+    """
     t = open_tables(spark, tables_dir)
-    hosts = host_snapshot(t, "location", "autonomous_system", "services")
-    tls = (hosts.select("location", "autonomous_system", F.explode("services.tls").alias("tls"))
-           .where(F.col("tls").isNotNull()))
+    versions = F.transform(F.filter("services.tls", lambda s: s.isNotNull()), lambda s: s["version_selected"])
+    hosts = measured_snapshot(t, ("location", "autonomous_system"), {"tls_versions": versions})
+    tls = hosts.select("location", "autonomous_system", F.explode("tls_versions").alias("version"))
     sided = with_sides(tls, cohort_asn)
-    counts = (sided.groupBy("side", F.col("location.country_code").alias("country_code"),
-                            F.col("tls.version_selected").alias("version"))
+    counts = (sided.groupBy("side", F.col("location.country_code").alias("country_code"), "version")
               .agg(F.count(F.lit(1)).alias("services")))
     total = F.sum("services").over(Window.partitionBy("side", "country_code"))
     return counts.withColumn("share", safe_ratio(F.col("services"), total))
