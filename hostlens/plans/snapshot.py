@@ -15,8 +15,8 @@ from hostlens import DEFAULT_COHORT_ASN
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import ipv4, open_tables
 from hostlens.session import table_root
-from hostlens.sources.hosts import latest_records, split_valid_addresses
-from hostlens.sources.sinks import materialize
+from hostlens.sources.hosts import COMPLETENESS, TIEBREAK, completeness, latest_records, split_valid_addresses
+from hostlens.sources.sinks import materialize, settle
 
 SNAPSHOT_COLUMNS = ["ipv4", "asn", "country", "country_code", "continent", "last_updated_at",
                     "service_count", "port_count"]
@@ -72,12 +72,43 @@ def write_baseline_sample(hosts: DataFrame, target: str, n: int = 10_000, seed:
     return materialize(sample, target)
 
 
+# Largest number of sampled hosts whose keys are broadcast to fetch their full records.
+MAX_BROADCAST_SAMPLE = 5_000_000
+
+
+def sampled_records(hosts: DataFrame, n: int = 10_000, seed: str | int = 0) -> DataFrame:
+    """The snapshot records :func:`write_baseline_sample` would draw, with ``row_num``,
+    without moving full records through a shuffle.
+
+    Both windows (latest record per address, then the capped draw per country)
+    run on narrow keys: address, refresh time, country, and the completeness and
+    row hash that decide ties.  The full nested records of the drawn hosts are
+    then fetched from the scan rows by (address, refresh time, row hash), with
+    the drawn keys broadcast when their counted number is within
+    :data:`MAX_BROADCAST_SAMPLE`; exact repeats of a record collapse to one.
+    Only the drawn records (at most ``n`` per country) are shuffled whole.
+    """
+    good, _ = split_valid_addresses(hosts)
+    scored = good.select(*good.columns, completeness(good).alias(COMPLETENESS),
+                         F.xxhash64(*[F.col(c) for c in good.columns]).alias(TIEBREAK))
+    keys = latest_records(scored.select("host_identifier", "last_updated_at", "location", COMPLETENESS, TIEBREAK))
+    drawn = stratified_sample(keys.select(ipv4().alias("_ipv4"), F.col("location.country").alias("_country"),
+                                          "last_updated_at", TIEBREAK), ["_country"], n, "_ipv4", seed)
+    drawn = settle(drawn.select("_ipv4", F.col("last_updated_at").alias("_at"), TIEBREAK, "row_num"))
+    if drawn.count() <= MAX_BROADCAST_SAMPLE:
+        drawn = F.broadcast(drawn)
+    # Join on address and time first; only the few candidate records are hashed.
+    candidates = (good.withColumn("_ipv4", ipv4()).withColumn("_at", F.col("last_updated_at"))
+                  .join(drawn, ["_ipv4", "_at"]))
+    records = candidates.where(F.xxhash64(*[F.col(c) for c in good.columns]) == F.col(TIEBREAK))
+    return records.dropDuplicates(["_ipv4"]).select(*good.columns, "row_num")
+
+
 def sample_baseline(spark: SparkSession, tables_dir: str, n: int = 10_000, seed: str | int = 0,
                     target: str | None = None) -> DataFrame:
     """Uniform sample of at most ``n`` snapshot hosts per country name, stored as the baseline table."""
     t = open_tables(spark, tables_dir)
-    snap, _ = build_snapshot(t.hosts)
-    stored = write_baseline_sample(snap, target or f"{table_root(spark)}/baseline_sample", n, seed)
+    stored = materialize(sampled_records(t.hosts, n, seed), target or f"{table_root(spark)}/baseline_sample")
     return stored.select(ipv4().alias("ipv4"), F.col("location.country").alias("country"),
                          F.col("autonomous_system.asn").alias("asn"), "row_num")
 

@@ -34,3 +34,20 @@ def test_cpe_match_is_an_equi_join(spark):
 def test_mismatch_counts_need_no_explode(spark):
     text = plan(nonstandard_ports_by_country(spark, data_dir("sf0.001")))
     assert "Generate explode(services" not in text and "EvalPython" not in text
+
+
+def test_key_first_sample_matches_the_direct_draw(spark):
+    from sqlcheck import rows_of_spark
+
+    from hostlens.operators.windows import stratified_sample
+    from hostlens.plans.snapshot import build_snapshot, sampled_records
+
+    # The odd tables carry repeated rows, repeated addresses and NULL places; a small n
+    # makes most countries hit the cap.
+    hosts = Tables(spark, data_dir("odd")).hosts
+    snap, _ = build_snapshot(hosts)
+    direct = stratified_sample(snap.withColumn("_ipv4", snap["host_identifier.ipv4"]), ["location.country"], 25,
+                               "_ipv4", 7).drop("_ipv4")
+    got = sampled_records(hosts, 25, 7)
+    assert got.columns == direct.columns
+    assert rows_of_spark(got) == rows_of_spark(direct)
