@@ -51,3 +51,23 @@ def test_key_first_sample_matches_the_direct_draw(spark):
     got = sampled_records(hosts, 25, 7)
     assert got.columns == direct.columns
     assert rows_of_spark(got) == rows_of_spark(direct)
+
+
+def test_measures_before_the_shuffle_keep_the_same_records(spark):
+    from sqlcheck import rows_of_spark
+
+    from hostlens.plans.common import host_insecurity, insecurity_measures, measured_snapshot
+    from hostlens.sources.hosts import snapshot as snap_of
+    from pyspark.sql import functions as F
+
+    # Repeated rows, stale records and ties in the odd tables decide which record wins.
+    t = Tables(spark, data_dir("odd"))
+    cols = ["host_identifier", "location", "autonomous_system", "n_services", "n_insecure"]
+    early = measured_snapshot(t, ("location", "autonomous_system"), insecurity_measures()).select(*cols)
+    late = host_insecurity(snap_of(t.hosts, "location", "autonomous_system", "services")).select(*cols)
+    assert rows_of_spark(early) == rows_of_spark(late)
+    ports = snap_of(t.hosts, "location", "autonomous_system", "ports_list",
+                    derive={"n": F.array_size("ports_list")}, carry=("location",))
+    plain = snap_of(t.hosts, "location", "autonomous_system", "ports_list").select(
+        "host_identifier", "last_updated_at", "location", F.array_size("ports_list").alias("n"))
+    assert rows_of_spark(ports) == rows_of_spark(plain)
