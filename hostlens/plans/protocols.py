@@ -138,6 +138,26 @@ def tls_version_mix(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFA
     return counts.withColumn("share", safe_ratio(F.col("services"), total))
 
 
+def smb_version_mix(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
+    """Per side and country code, SMB services by reported major and minor version and SMBv1
+    support (NULL is a value), with each combination's share of the group's SMB services.
+
+    Only each host's SMB details (one small struct per service that has them) are
+    taken before the per-address shuffle.
+    """
+    t = open_tables(spark, tables_dir)
+    smb = F.filter("services.smb", lambda s: s.isNotNull())
+    hosts = measured_snapshot(t, ("location", "autonomous_system"), {"smb": smb})
+    rows = hosts.select("location", "autonomous_system", F.explode("smb").alias("s"))
+    counts = (with_sides(rows, cohort_asn)
+              .groupBy("side", F.col("location.country_code").alias("country_code"),
+                       F.col("s.smb_version.major").alias("major"), F.col("s.smb_version.minor").alias("minor"),
+                       F.col("s.smbv1_support").alias("smbv1_support"))
+              .agg(F.count(F.lit(1)).alias("services")))
+    total = F.sum("services").over(Window.partitionBy("side", "country_code"))
+    return counts.withColumn("share", safe_ratio(F.col("services"), total))
+
+
 def weak_protocol_breakdown(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Per side and country code: services, and those with weak TLS, SMB version 1 or weak SSH
     ciphers, each with its share of the services.
