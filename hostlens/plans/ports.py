@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.functions.labels import normalize_country, strip_spaces
-from hostlens.operators.joins import cover_regions, port_mismatches
+from hostlens.operators.joins import cover_regions, registry_lookup
 from hostlens.plans.common import host_mismatches, measured_snapshot, mismatch_names, open_tables
-from hostlens.plans.protocols import exploded_services
 from hostlens.sources.hosts import snapshot, with_sides
 from hostlens.sources.sinks import settle
 
@@ -70,12 +69,16 @@ def nonstandard_ports_by_country(spark: SparkSession, tables_dir: str,
 def port_mismatch_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Services of snapshot hosts whose registered name runs on another port than the registered one."""
     t = open_tables(spark, tables_dir)
-    services = exploded_services(snapshot(t.hosts, "location", "services"))
-    flat = services.select("ipv4", "position", F.col("location.country").alias("country"),
-                           F.col("s.service_name").alias("service_name"), F.col("s.port").alias("port"))
-    return (port_mismatches(flat, t.port_registry)
-            .select("ipv4", "position", "country", F.lower("service_name").alias("service_name"), "port",
-                    "registered_port"))
+    lookup = registry_lookup(t.port_registry)
+    listed = F.transform("services", lambda s, i: F.struct(
+        (i + 1).cast("bigint").alias("position"), F.lower(s["service_name"]).alias("service_name"),
+        s["port"].alias("port"), F.try_element_at(lookup, F.lower(s["service_name"])).alias("registered_port")))
+    # Only the mismatching services of each record cross the per-address shuffle.
+    mismatching = F.filter(listed, lambda e: F.coalesce(e["port"] != e["registered_port"], F.lit(False)))
+    hosts = snapshot(t.hosts, "location", "services", derive={"m": mismatching}, carry=("location",))
+    rows = hosts.select(F.col("host_identifier.ipv4").alias("ipv4"), F.col("location.country").alias("country"),
+                        F.explode("m").alias("e"))
+    return rows.select("ipv4", "e.position", "country", "e.service_name", "e.port", "e.registered_port")
 
 
 def share_columns(df: DataFrame, prefix: str = "pct_") -> list[str]:

@@ -13,7 +13,7 @@ from hostlens.operators.joins import compare_cohorts, cover_regions
 from hostlens.operators.statistics import compare_proportions
 from hostlens.operators.windows import positional_ecdf, stratified_sample
 from hostlens.plans.common import host_insecurity, host_snapshot, insecurity_measures, ipv4, measured_snapshot, open_tables
-from hostlens.sources.hosts import cohort_flag, with_sides
+from hostlens.sources.hosts import cohort_flag, snapshot, with_sides
 from hostlens.sources.sinks import settle
 
 RATE_COLUMNS = ["country", "cohort_total", "cohort_insecure", "cohort_insecure_rate",
@@ -42,12 +42,18 @@ def host_services_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def service_weakness_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per service of each snapshot host: weak_tls, smbv1, weak_ssh and their union, never NULL."""
+    """Per service of each snapshot host: weak_tls, smbv1, weak_ssh and their union, never NULL.
+
+    The flags are evaluated on the raw record, so only four booleans and a position
+    per service cross the per-address shuffle.
+    """
     t = open_tables(spark, tables_dir)
-    s = exploded_services(host_snapshot(t, "services"))
-    e = F.col("s")
-    return s.select("ipv4", "position", svc.weak_tls(e).alias("weak_tls"), svc.smbv1(e).alias("smbv1"),
-                    svc.weak_ssh(e).alias("weak_ssh"), svc.insecure(e).alias("insecure"))
+    flags = F.transform("services", lambda e, i: F.struct(
+        (i + 1).cast("bigint").alias("position"), e.isNull().alias("missing"), svc.weak_tls(e).alias("weak_tls"),
+        svc.smbv1(e).alias("smbv1"), svc.weak_ssh(e).alias("weak_ssh"), svc.insecure(e).alias("insecure")))
+    hosts = snapshot(t.hosts, "services", derive={"flags": flags})
+    rows = hosts.select(ipv4().alias("ipv4"), F.explode("flags").alias("f")).where(~F.col("f.missing"))
+    return rows.select("ipv4", "f.position", "f.weak_tls", "f.smbv1", "f.weak_ssh", "f.insecure")
 
 
 def service_rates(hosts: DataFrame, prefix: str) -> DataFrame:
@@ -196,14 +202,19 @@ def weak_ssh_cipher_counts(spark: SparkSession, tables_dir: str, cohort_asn: int
     a cipher every host offers is combined map-side.
     """
     t = open_tables(spark, tables_dir)
-    hosts = host_snapshot(t, "autonomous_system", "services")
-    kex = F.col("s.ssh.kex_init_message")
-    both = F.concat(F.coalesce(kex["client_to_server_ciphers"], F.array().cast("array<string>")),
-                    F.coalesce(kex["server_to_client_ciphers"], F.array().cast("array<string>")))
-    ciphers = F.array_distinct(F.filter(F.transform(both, lambda c: F.lower(c)), lambda c: c.isNotNull()))
-    offered = (hosts.select("autonomous_system", F.explode("services").alias("s"))
-               .where(F.col("s").isNotNull())
-               .select("autonomous_system", F.explode(ciphers).alias("cipher")))
+    none = F.array().cast("array<string>")
+
+    def service_ciphers(s):
+        kex = s["ssh"]["kex_init_message"]
+        both = F.concat(F.coalesce(kex["client_to_server_ciphers"], none),
+                        F.coalesce(kex["server_to_client_ciphers"], none))
+        return F.array_distinct(F.filter(F.transform(both, lambda c: F.lower(c)), lambda c: c.isNotNull()))
+
+    # One entry per (service, cipher), gathered on the raw record before the shuffle.
+    offered_by_host = F.flatten(F.transform(F.filter("services", lambda s: s.isNotNull()), service_ciphers))
+    hosts = snapshot(t.hosts, "autonomous_system", "services", derive={"ciphers": offered_by_host},
+                     carry=("autonomous_system",))
+    offered = hosts.select("autonomous_system", F.explode("ciphers").alias("cipher"))
     return (with_sides(offered, cohort_asn).groupBy("side", "cipher")
             .agg(F.count(F.lit(1)).alias("services"))
             .withColumn("weak", svc.weak_cipher(F.col("cipher"))))

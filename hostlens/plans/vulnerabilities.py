@@ -303,11 +303,12 @@ def cve_matches_by_os(spark: SparkSession, tables_dir: str, cohort_asn: int = DE
 def asn_exposure_ranking(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The k networks with most snapshot hosts, with insecure-host and CVE-match shares."""
     t = open_tables(spark, tables_dir)
-    hosts = snapshot(t.hosts, "autonomous_system", "operating_system", "services")
+    hosts = snapshot(t.hosts, "autonomous_system", "operating_system", "services",
+                     derive={"insecure": has_insecure_service()}, carry=("autonomous_system", "operating_system"))
     flagged = with_match_stats(hosts.where(F.col("autonomous_system.asn").isNotNull()), t.advisories, t.hosts)
     per_asn = (flagged.groupBy(F.col("autonomous_system.asn").alias("asn"))
                .agg(F.count(F.lit(1)).alias("hosts"),
-                    F.count_if(has_insecure_service()).cast("bigint").alias("insecure_hosts"),
+                    F.count_if(F.col("insecure")).cast("bigint").alias("insecure_hosts"),
                     F.sum("has_cve").cast("bigint").alias("cve_hosts")))
     order = [F.col("hosts").desc(), F.col("asn").asc()]
     top = per_asn.orderBy(*order).limit(k)
