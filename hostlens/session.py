@@ -53,12 +53,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing a scratch one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is read, never replaced.  Local sessions without the setting get
-    a fresh folder under the system temporary directory.
+    reach; it is read, never replaced, and a cluster session without it is an
+    error (a machine-local folder would lose checkpoints with the machine).
+    Local sessions without the setting get a fresh folder under the system
+    temporary directory.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder every executor can reach")
         current = tempfile.mkdtemp(prefix="hostlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
