@@ -110,3 +110,24 @@ def test_sampled_rates_are_exact_below_the_cap(spark):
     full = protocols.insecure_service_rates(spark, folder)
     assert sampled.columns == full.columns
     assert rows_of_spark(sampled) == rows_of_spark(full)
+
+
+def test_residual_map_covers_every_region(spark):
+    from hostlens.plans import covariates
+
+    folder = data_dir("sf0.001")
+    residuals = {r["country"]: r["residual"] for r in covariates.wealth_adjusted_residuals(spark, folder).collect()
+                 if r["residual"] is not None}
+    first_admin = dict(duck(folder).sql(
+        "SELECT iso_a2_eh, arg_min(admin, (part_index, shape_id)) FROM region_shapes GROUP BY 1").fetchall())
+    rows = covariates.wealth_residual_map(spark, folder).collect()
+    assert sorted(r["region_code"] for r in rows) == sorted(first_admin)
+    for r in rows:
+        assert r["admin"] == first_admin[r["region_code"]]
+        want = residuals.get(r["region_code"])
+        if want is None:
+            assert r["residual"] is None and r["band"] == "no data" and r["intensity"] is None
+        else:
+            assert r["residual"] == pytest.approx(want)
+            assert r["band"] == ("better" if want < 0 else "worse")
+            assert r["intensity"] == pytest.approx(min(abs(want) / 0.5, 1.0))
