@@ -72,6 +72,9 @@ def write_baseline_sample(hosts: DataFrame, target: str, n: int = 10_000, seed:
     return materialize(sample, target)
 
 
+# Largest number of addresses broadcast to pick out the rows of rescanned addresses.
+MAX_BROADCAST_ADDRESSES = 5_000_000
+
 # Largest number of sampled hosts whose keys are broadcast to fetch their full records.
 MAX_BROADCAST_SAMPLE = 5_000_000
 
@@ -149,9 +152,21 @@ def rescanned_host_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exact repeats collapse first.  "Changed" compares the smallest and largest list
     of an address (NULL sorts first and equals NULL), which differ exactly when the
     lists are not all equal.
+
+    Only addresses with two or more raw rows can qualify, so those are found first
+    by a narrow count (map-side partial aggregation on the address alone); the
+    full-row deduplication then shuffles only their rows, a small share of the
+    scan.  The address list is broadcast when its counted size is within
+    :data:`MAX_BROADCAST_ADDRESSES`.
     """
     t = open_tables(spark, tables_dir)
-    records = t.hosts.dropDuplicates()
+    repeated = settle(t.hosts.groupBy(ipv4().alias("_ipv4")).agg(F.count(F.lit(1)).alias("_rows"))
+                      .where(F.col("_rows") >= 2).select("_ipv4"))
+    if repeated.count() <= MAX_BROADCAST_ADDRESSES:
+        repeated = F.broadcast(repeated)
+    h, r = t.hosts.alias("h"), repeated.alias("r")
+    candidates = h.join(r, F.col("h.host_identifier.ipv4").eqNullSafe(F.col("r._ipv4")), "left_semi")
+    records = candidates.dropDuplicates()
     return (records.groupBy(ipv4().alias("ipv4"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.min("last_updated_at").alias("first_seen"), F.max("last_updated_at").alias("last_seen"),
