@@ -26,7 +26,7 @@ SPACE = "▁"  # stands for a space in pieces
 BREAK = "\x01"  # between words in the indexed text, and for characters in no piece
 LETTERS = re.compile(f"{SPACE}*[^\\W\\d_]+").match
 NO_SPACE = "\ufdd0"  # marks a part that follows another without a space; no text character
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 REMEMBERED_LENGTH = 100
 INDEXED_CHARACTERS = 1 << 18
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall

@@ -7,7 +7,7 @@ indexing it with each shingle left out; that covers two differences at once, and
 decides for each band how many segments to index that way.
 
 Documents that meet are not compared pair by pair. Each is compared exactly with the first of its
-group. Two documents that may be linked, but are not both linked to the first, must share some of
+group, the one that meets most others: among edited copies that is the original or close to it. Two documents that may be linked, but are not both linked to the first, must share some of
 the shingles by which they differ from it, so they meet again in a smaller group under such a
 shingle, until no group is left. The links found this way connect all that similar pairs connect.
 """
@@ -147,34 +147,35 @@ def compare(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[bool, np
 def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all similar sets among those that meet in ``entries``.
 
-    ``entries`` has the columns entry, key and far; ``sets`` the columns key and shingles.
+    ``entries`` has the columns entry, key, rank and far, where a higher rank comes first in a group;
+    ``sets`` has the columns key and shingles.
     """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, firsts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             linked, under = [], []
-            for own, first in zip(batch.column(2), batch.column(3)):
+            for own, first in zip(batch.column(3), batch.column(4)):
                 ok, apart = compare(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (own, first)), percent)
                 linked.append(ok)
                 under.append(apart.view(np.int64))
-            yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.int64()), "first": pa.array(firsts, pa.int64()),
+            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "rank": batch.column(1), "first": batch.column(2),
                                               "linked": linked, "under": pa.array(under, pa.list_(pa.int64()))})
 
     links = None
     while True:
         # Groups of one set have nothing to compare, and where all are linked to a common first all is said.
-        groups = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.max("far").alias("far"))
-        pairs = stored(entries.join(groups.where("first < last and far").select("entry", "first"), "entry")
-                       .where("key <> first").select("key", "first").distinct(), "pairs")
+        place = F.struct("rank", "key")
+        groups = entries.groupBy("entry").agg(F.max(place).alias("first"), F.min(place).alias("last"), F.max("far").alias("far"))
+        pairs = stored(entries.join(groups.where("first > last and far").selectExpr("entry", "first.key first"), "entry")
+                       .where("key <> first").select("key", "rank", "first").distinct(), "pairs")
         if pairs.isEmpty():
             return links if links is not None else pairs.selectExpr("key a", "first b")
         both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
-                .select("key", "first", "shingles", "others"))
-        compared = stored(both.mapInArrow(check, "key long, first long, linked boolean, under array<long>"), "compared")
+                .select("key", "rank", "first", "shingles", "others"))
+        compared = stored(both.mapInArrow(check, "key long, rank long, first long, linked boolean, under array<long>"), "compared")
         found = compared.where("linked").selectExpr("key a", "first b")
         links = found if links is None else links.unionByName(found)
-        entries = compared.select(F.explode("under").alias("under"), "first", "key", (~F.col("linked")).alias("far")).select(
-            F.xxhash64("first", "under").alias("entry"), "key", "far")
+        entries = compared.select(F.explode("under").alias("under"), "first", "key", "rank", (~F.col("linked")).alias("far")).select(
+            F.xxhash64("first", "under").alias("entry"), "key", "rank", "far")
 
 
 def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -218,9 +219,11 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                     [prints[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
     measured = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, key long"), "shingle-counts")
-    entries = stored(texts.select("doc_id", "text").mapInArrow(index, "entry long, key long"), "entries").withColumn("far", F.lit(True))
-    meeting = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    entries = stored(entries.join(meeting.select("entry"), "entry"), "meeting")
+    entries = stored(texts.select("doc_id", "text").mapInArrow(index, "entry long, key long"), "entries")
+    meeting = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("met")).where("first < last")
+    entries = stored(entries.join(meeting.select("entry", "met"), "entry"), "meeting")
+    ranks = entries.groupBy("key").agg(F.sum("met").alias("rank"))
+    entries = stored(entries.join(ranks, "key").select("entry", "key", "rank", F.lit(True).alias("far")), "ranked")
     # One text for each set that meets another.
     chosen = (measured.join(entries.select("key").distinct(), "key", "left_semi")
               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))

@@ -26,7 +26,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # A space that a piece of white space may hold inside it or at its end.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 1_000_000
 COLUMNS = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 

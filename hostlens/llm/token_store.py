@@ -13,6 +13,7 @@ import struct
 import unicodedata
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from hostlens.llm.storage import new_folder, read_table, stored
 MAGIC = b"PACKEDID"
 TRAILER = struct.Struct("<IIQQQ8s")  # bits an id, ids a block, documents, ids, blocks, MAGIC
 BLOCK_IDS = 1 << 16
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 # Runs of letters and digits that stand alone before white space or plain punctuation, else whole words.
 # No normalisation or pre-tokenisation rule of a word vocabulary reaches across these cuts.
 WORD_PARTS = re.compile(r"[0-9A-Za-zÀ-ɏ]++(?=[.,!*$%#&]|$)|.+", re.S).findall
@@ -132,6 +133,7 @@ class WordEncoder(dict):
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.parts: dict[str, bytes] = {}
+        self.letters: dict[str, bytes] = {}
 
     def learn(self, texts: list[str]) -> None:
         """Encode the words of ``texts`` that are not remembered."""
@@ -139,10 +141,19 @@ class WordEncoder(dict):
             self.clear()
         if len(self.parts) > REMEMBERED_WORDS:
             self.parts.clear()
+            self.letters.clear()
         new = {word for text in texts for word in text.split()}.difference(self)
         cut = {word: WORD_PARTS(word) if "<|" not in word and unicodedata.is_normalized("NFC", word) else [word]
                for word in new}
-        parts = list({part for found in cut.values() for part in found}.difference(self.parts))
+        parts = {part for found in cut.values() for part in found}.difference(self.parts)
+        plain = {part for part in parts if (small := part.lower()).isascii() and small.isalpha()}
+        tokenize, known = self.tokenizer.model.tokenize, self.letters
+        for part in plain:  # one piece that normalisation only puts in lower case
+            small = part.lower()
+            if small not in known:
+                known[small] = array("I", [token.id for token in tokenize(small)]).tobytes()
+            self.parts[part] = known[small]
+        parts = list(parts - plain)
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             self.parts[part] = np.array(found.ids, "<u4").tobytes()
         for word, found in cut.items():
