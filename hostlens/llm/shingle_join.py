@@ -30,6 +30,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+SKETCH_SHIFT = np.uint64(43)  # leaves 2 million places
+FEW = 256  # sets that one task compares with each other
 BAND_GROWTH = 1.25
 CHANCE_COST = 50.0  # cost, in index entries, of a segment so small that unrelated documents share it
 
@@ -136,12 +138,52 @@ def set_keys(owner: np.ndarray, prints: np.ndarray, count: int) -> tuple[np.ndar
     return sizes, mix(sums + sizes.astype(np.uint64)).view(np.int64)
 
 
-def compare(left: np.ndarray, right: np.ndarray, percent: int) -> tuple[bool, np.ndarray]:
+def compare(left: np.ndarray, right: np.ndarray, percent: int, common: np.ndarray) -> tuple[bool, np.ndarray]:
     """Whether two sorted sets are linked, and the shingles under which ``left`` can meet others again."""
     apart = np.setxor1d(left, right, assume_unique=True)
     union = (len(left) + len(right) + len(apart)) // 2
+    # A set linked to ``left`` has one of any more than ``reach`` differences in common. The rarest come first.
     reach = most_apart(len(left) + len(left) * 100 // percent, percent)
-    return 100 * (union - len(apart)) >= percent * union, apart[:reach + 1]
+    order = np.argsort(common[(apart >> SKETCH_SHIFT).astype(np.int64)], kind="stable")
+    return 100 * (union - len(apart)) >= percent * union, apart[order[:reach + 1]]
+
+
+def common_shingles(sets: DataFrame) -> np.ndarray:
+    """About how many sets hold each shingle, in a table of fixed size by the shingle's leading bits.
+
+    It only orders shingles, so shared places cost time but change no result.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            places, counts = np.unique((prints >> SKETCH_SHIFT).astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"place": places, "count": counts})
+
+    table = np.zeros(1 << (64 - int(SKETCH_SHIFT)), np.uint32)
+    found = (sets.select("shingles").mapInArrow(count, "place long, count long")
+             .groupBy("place").agg(F.sum("count").alias("count")).where("count > 3").toArrow())
+    table[found["place"].to_numpy()] = np.minimum(found["count"].to_numpy(), np.iinfo(np.uint32).max)
+    return table
+
+
+def link_few(group: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all similar sets of a small group, each compared with all after it."""
+    keys = group["key"].to_pylist()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+    sizes = np.array([len(x) for x in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.cumsum(sizes) - sizes
+    held, joined, links = np.zeros(codes.max() + 1, np.int64), np.arange(len(keys)), []
+    for at in range(len(keys) - 1):
+        own = codes[starts[at]:starts[at] + sizes[at]]
+        held[own] = 1
+        shared = np.add.reduceat(held[codes[starts[at + 1]:]], starts[at + 1:] - starts[at + 1])
+        held[own] = 0
+        for other in (np.flatnonzero(100 * shared >= percent * (sizes[at] + sizes[at + 1:] - shared)) + at + 1).tolist():
+            if joined[other] != joined[at]:
+                joined[joined == joined[other]] = joined[at]
+                links.append((keys[at], keys[other]))
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -150,16 +192,21 @@ def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ``entries`` has the columns entry, key, rank and far, where a higher rank comes first in a group;
     ``sets`` has the columns key and shingles.
     """
+    common = sets.sparkSession.sparkContext.broadcast(common_shingles(sets))
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, under = [], []
             for own, first in zip(batch.column(3), batch.column(4)):
-                ok, apart = compare(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (own, first)), percent)
+                ok, apart = compare(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (own, first)), percent, common.value)
                 linked.append(ok)
                 under.append(apart.view(np.int64))
             yield pa.RecordBatch.from_pydict({"key": batch.column(0), "rank": batch.column(1), "first": batch.column(2),
                                               "linked": linked, "under": pa.array(under, pa.list_(pa.int64()))})
 
+    def settle(group: pa.Table) -> pa.Table:
+        return link_few(group, percent)
+
     links = None
     while True:
         # Groups of one set have nothing to compare, and where all are linked to a common first all is said.
@@ -169,11 +216,18 @@ def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        .where("key <> first").select("key", "rank", "first").distinct(), "pairs")
         if pairs.isEmpty():
             return links if links is not None else pairs.selectExpr("key a", "first b")
+        # A first with few others settles with them in one task; the others of a large group meet again.
+        sizes = stored(pairs.groupBy("first").agg(F.count("*").alias("others")), "group-sizes")
+        few = sizes.where(F.col("others") <= FEW).select("first")
+        members = pairs.join(few, "first").select("first", "key").unionByName(few.select("first", F.col("first").alias("key")))
+        settled = stored(members.join(sets, "key").groupBy("first").applyInArrow(settle, "a long, b long"), "links")
+        links = settled if links is None else links.unionByName(settled)
+        pairs = pairs.join(sizes.where(F.col("others") > FEW).select("first"), "first")
         both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
                 .select("key", "rank", "first", "shingles", "others"))
         compared = stored(both.mapInArrow(check, "key long, rank long, first long, linked boolean, under array<long>"), "compared")
         found = compared.where("linked").selectExpr("key a", "first b")
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         entries = compared.select(F.explode("under").alias("under"), "first", "key", "rank", (~F.col("linked")).alias("far")).select(
             F.xxhash64("first", "under").alias("entry"), "key", "rank", "far")
 
