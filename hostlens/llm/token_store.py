@@ -31,8 +31,8 @@ TRAILER = struct.Struct("<IIQQQ8s")  # bits an id, ids a block, documents, ids,
 BLOCK_IDS = 1 << 16
 REMEMBERED_WORDS = 1_000_000
 # Runs of letters and digits that stand alone before white space or plain punctuation, else whole words.
-# No normalisation or pre-tokenisation rule of a word vocabulary reaches across these cuts.
-WORD_PARTS = re.compile(r"[0-9A-Za-zÀ-ɏ]++(?=[.,!*$%#&]|$)|.+", re.S).findall
+# No normalisation (İ, which gains a mark in lower case, is left out) or pre-tokenisation rule of a word vocabulary reaches across these cuts.
+WORD_PARTS = re.compile(r"[0-9A-Za-zÀ-įı-ɏ]++(?=[.,!*$%#&]|$)|.+", re.S).findall
 OTHER_SPACE = re.compile(r"[^\S \n\t\r]|[\x1c-\x1f\x85]")
 
 

@@ -131,7 +131,7 @@ class Chain:
             starts, ends, fingerprints, owner = tokens_of(data, offsets)
             spans: list[list[dict]] = [[] for _ in offsets[1:]]
             sums = np.zeros(len(spans))
-            if len(starts):
+            if len(starts) and len(self.words):  # without marked words no token is toxic
                 opens = np.concatenate(([True], owner[1:] != owner[:-1]))
                 toxic = self.probabilities(self.features(fingerprints), opens)[0]
                 sums = np.bincount(owner, toxic, len(spans))
