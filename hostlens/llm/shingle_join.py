@@ -216,12 +216,19 @@ def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                        .where("key <> first").select("key", "rank", "first").distinct(), "pairs")
         if pairs.isEmpty():
             return links if links is not None else pairs.selectExpr("key a", "first b")
-        # A first with few others settles with them in one task; the others of a large group meet again.
+        # Sets that meet directly or through others form a family; a small one settles in one task, each set sent once.
+        families = stored(connected(pairs.selectExpr("key a", "first b")), "families")
+        small = families.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") <= FEW).select("component")
+        small = stored(families.join(small, "component").selectExpr("component", "node key"), "small-families")
+        settled = stored(small.join(sets, "key").groupBy("component").applyInArrow(settle, "a long, b long"), "links")
+        links = settled if links is None else links.unionByName(settled)
+        pairs = stored(pairs.join(small.select("key"), "key", "left_anti"), "pairs")
+        # In a large family, a first with few others settles with them in one task; the others of a large group meet again.
         sizes = stored(pairs.groupBy("first").agg(F.count("*").alias("others")), "group-sizes")
         few = sizes.where(F.col("others") <= FEW).select("first")
         members = pairs.join(few, "first").select("first", "key").unionByName(few.select("first", F.col("first").alias("key")))
         settled = stored(members.join(sets, "key").groupBy("first").applyInArrow(settle, "a long, b long"), "links")
-        links = settled if links is None else links.unionByName(settled)
+        links = links.unionByName(settled)
         pairs = pairs.join(sizes.where(F.col("others") > FEW).select("first"), "first")
         both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
                 .select("key", "rank", "first", "shingles", "others"))
