@@ -34,14 +34,14 @@ def field_count(cpe: Column) -> Column:
 
 
 def wildcard_count(cpe: Column) -> Column:
-    """Number of ``*`` among the compared fields; NULL unless the string has 13 fields."""
+    """Number of ``*`` among the compared fields; NULL if the string has fewer than 13 fields."""
     n = F.size(F.filter(compared_fields(cpe), lambda p: p == "*")).cast("bigint")
-    return F.when(F.size(cpe_parts(cpe)) == CPE_FIELDS, n)
+    return F.when(F.size(cpe_parts(cpe)) >= CPE_FIELDS, n)
 
 
 def is_valid_cpe(cpe: Column, max_wildcards: int = MAX_WILDCARDS) -> Column:
     """Non-NULL, exactly 13 fields, at most ``max_wildcards`` wildcards; never NULL itself."""
-    return F.coalesce(wildcard_count(cpe) <= max_wildcards, F.lit(False))
+    return F.coalesce((field_count(cpe) == CPE_FIELDS) & (wildcard_count(cpe) <= max_wildcards), F.lit(False))
 
 
 def invalid_reason(cpe: Column, max_wildcards: int = MAX_WILDCARDS) -> Column:

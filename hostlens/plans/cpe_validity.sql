@@ -10,7 +10,7 @@ cpes AS (
     UNION SELECT cpe FROM patterns
 )
 SELECT cpe, CAST(len(string_split(cpe, ':')) AS BIGINT) AS field_count,
-       CASE WHEN len(string_split(cpe, ':')) = 13 THEN CAST(len(list_filter(string_split(cpe, ':')[4:13], lambda f: f = '*')) AS BIGINT) END AS wildcards,
+       CASE WHEN len(string_split(cpe, ':')) >= 13 THEN CAST(len(list_filter(string_split(cpe, ':')[4:13], lambda f: f = '*')) AS BIGINT) END AS wildcards,
        (cpe IS NOT NULL AND len(string_split(cpe, ':')) = 13 AND len(list_filter(string_split(cpe, ':')[4:13], lambda f: f = '*')) <= 7) AS valid,
        CASE WHEN len(string_split(cpe, ':')) <> 13 THEN 'field_count'
             WHEN len(list_filter(string_split(cpe, ':')[4:13], lambda f: f = '*')) > 7 THEN 'too_many_wildcards' ELSE 'ok' END AS reason

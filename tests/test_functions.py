@@ -71,7 +71,7 @@ def test_cpe_validity_and_mask(spark):
                                      masked_fields(F.col("v"), F.lit(3)).alias("mf"))
     rows = df.collect()
     assert [r["valid"] for r in rows] == [True, False, False, False, False]
-    assert [r["w"] for r in rows] == [7, 8, None, None, None]
+    assert [r["w"] for r in rows] == [7, 8, 6, None, None]
     assert [r["why"] for r in rows][:4] == ["ok", "too_many_wildcards", "field_count", "field_count"]
     assert rows[0]["m"] == sum(1 << i for i in range(3, 10))
     assert rows[0]["mf"][:3] == ["*", "*", "1.0"]
