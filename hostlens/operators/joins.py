@@ -84,16 +84,13 @@ def cover_regions(regions: DataFrame, metrics: DataFrame, left_on: str, right_on
     return regions.join(m, regions[left_on] == m["_cover_key"], "left").drop("_cover_key")
 
 
-def registry_lookup(registry: DataFrame, name: str = "service_name", port: str = "port",
-                    max_rows: int = 10_000) -> Column:
+def registry_lookup(registry: DataFrame, name: str = "service_name", port: str = "port") -> Column:
     """The port registry as a literal ``map<name, port>``.
 
-    The registry is a small fixed dimension; its size is checked before it is
-    turned into a literal so a per-host lookup needs neither a join nor a shuffle.
+    The registry lists service names and does not grow with the scans; as a literal,
+    a per-host lookup needs neither a join nor a shuffle.
     """
-    rows = registry.select(name, port).where(F.col(name).isNotNull()).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"port registry larger than {max_rows} rows; join it instead")
+    rows = registry.select(name, port).where(F.col(name).isNotNull()).collect()
     pairs = []
     for r in rows:
         pairs += [F.lit(r[name]), F.lit(r[port]).cast("bigint")]

@@ -178,38 +178,16 @@ def _bisquare(u: Column) -> Column:
     return F.when(F.abs(u) < 1, F.pow(1 - u * u, 2)).otherwise(F.lit(0.0))
 
 
-def _interpolate(points: DataFrame, anchors: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Value at each point's x, linear between the anchors around it (anchors include the group's
-    smallest and largest x, so every point is bracketed)."""
-    a = anchors.select(*keys, F.col("ax").alias("_x"), F.col(value).alias("_v"), F.lit(0).alias("_kind"))
-    p = points.select(*keys, "_pid", F.col("x").alias("_x"), F.lit(None).cast("double").alias("_v"),
-                      F.lit(1).alias("_kind"))
-    merged = a.unionByName(p, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy("_x", "_kind")
-    before = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    ax = F.when(F.col("_kind") == 0, F.col("_x"))
-    nb = (merged.withColumn("_x0", F.last(ax, True).over(before)).withColumn("_v0", F.last("_v", True).over(before))
-          .withColumn("_x1", F.first(ax, True).over(after)).withColumn("_v1", F.first("_v", True).over(after)))
-    v = (F.when((F.col("_x0") == F.col("_x")) | F.col("_x1").isNull(), F.col("_v0"))
-         .when(F.col("_x0").isNull(), F.col("_v1"))
-         .otherwise(F.col("_v0") + (F.col("_x") - F.col("_x0")) * (F.col("_v1") - F.col("_v0"))
-                    / (F.col("_x1") - F.col("_x0"))))
-    return nb.where(F.col("_kind") == 1).select(*keys, "_pid", v.alias(value))
-
-
 def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[str] = (), frac: float = 2 / 3,
-           iterations: int = 3, min_points: int = 5, max_anchors: int = 2_000) -> DataFrame:
+           iterations: int = 3, min_points: int = 5) -> DataFrame:
     """Robust locally weighted linear regression (Cleveland 1979) of ``y`` on ``x`` per group.
 
     Each local fit uses the ceil(frac * n) points nearest in x, tricube weights
     scaled by the farthest of them, and is refitted ``iterations`` times with
     bisquare weights of the residual over six median absolute residuals.  Fits are
-    made at the distinct x values (anchors), so tied x share a value.  A group with
-    more than ``max_anchors`` distinct x is fitted at that many evenly ranked
-    anchors and interpolated linearly between them (the usual speed-up of the
-    method), which keeps the work linear in the group size.  Groups with fewer
-    than ``min_points`` rows give no output.  The points, the neighbourhood table
+    made at every distinct x (anchor), so tied x share a value.  A fit reads ``frac``
+    of its group, so the work grows with anchors times points: meant for one point
+    per country or region.  Groups with fewer than ``min_points`` rows give no output.  The points, the neighbourhood table
     and each pass's robustness weights are checkpointed to the session's
     checkpoint folder, so a pass never recomputes the ones before it.
 
@@ -227,15 +205,10 @@ def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[s
            .select(*keys, "_pid", F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), "_n")
            .checkpoint())
 
-    distinct_x = pts.select(*keys, "x").distinct()
-    ranked = (distinct_x.withColumn("_r", F.row_number().over(Window.partitionBy(*keys).orderBy("x")))
-              .withColumn("_d", F.count(F.lit(1)).over(sizes)))
-    step = F.ceil(F.col("_d") / F.lit(max_anchors))
-    anchors = (ranked.where(((F.col("_r") - 1) % step == 0) | (F.col("_r") == F.col("_d")))
-               .select(*keys, F.col("x").alias("ax")))
+    anchors = pts.select(*keys, F.col("x").alias("ax")).distinct()
 
     # Neighbourhoods: for each anchor, every point of its group with its distance; the radius
-    # is the distance of the k-th nearest point.  At most max_anchors x n rows per group.
+    # is the distance of the k-th nearest point.  Points without weight are not stored.
     pairs = anchors.join(pts, keys).withColumn("_dist", F.abs(F.col("x") - F.col("ax")))
     k = F.ceil(F.col("_n") * F.lit(frac))
     near = Window.partitionBy(*keys, "ax").orderBy("_dist", "x")
@@ -245,7 +218,7 @@ def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[s
     h = F.col("_h")
     local_w = (F.when(h > 0, _tricube(F.col("_dist") / h))
                .otherwise(F.when(F.col("_dist") == 0, F.lit(1.0)).otherwise(F.lit(0.0))))
-    pairs = pairs.select(*keys, "ax", "_pid", "x", "y", local_w.alias("_w")).checkpoint()
+    pairs = pairs.select(*keys, "ax", "_pid", "x", "y", local_w.alias("_w")).where("_w > 0").checkpoint()
 
     robust = pts.select(*keys, "_pid", F.lit(1.0).alias("_rw"))
     fitted = None
@@ -264,8 +237,8 @@ def lowess(df: DataFrame, x: str, y: str, id_cols: Sequence[str], by: Sequence[s
         value = (F.when(F.col("sw") <= 0, F.lit(None).cast("double"))
                  .when(var <= 1e-12 * F.greatest(spread, F.lit(1e-300)), my)
                  .otherwise(my + cov / var * (F.col("ax") - mx)))
-        anchor_fit = sums.select(*keys, "ax", value.alias("fitted"))
-        fitted = _interpolate(pts, anchor_fit, keys, "fitted")
+        anchor_fit = sums.select(*keys, F.col("ax").alias("x"), value.alias("fitted"))
+        fitted = pts.join(anchor_fit, keys + ["x"]).select(*keys, "_pid", "fitted")
         if it == iterations:
             break
         resid = (pts.join(fitted, keys + ["_pid"])
@@ -301,8 +274,8 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str] = (), gridsize: int
     Every point adds its kernel only to the cells within ``support`` standard
     deviations per axis (the tail beyond is below 1e-13 of the peak), generated
     from the point's own index range, so the work grows with points times
-    covered cells and no point-by-cell product is formed.  Groups need two points
-    and a non-singular covariance.  Returns keys, ix, iy, x, y, density.
+    covered cells and no point-by-cell product is formed.  Cells that no kernel
+    reaches have density 0.  Groups need two points and a non-singular covariance.  Returns keys, ix, iy, x, y, density.
     """
     keys = list(by) if by else ["_grp"]
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
@@ -338,7 +311,10 @@ def kde_2d(df: DataFrame, x: str, y: str, by: Sequence[str] = (), gridsize: int
     ux, uy = gx - F.col("_px"), gy - F.col("_py")
     quad = (F.col("_hy") * ux * ux - 2 * F.col("_hxy") * ux * uy + F.col("_hx") * uy * uy) / F.col("_det")
     kernel = F.exp(-0.5 * quad) / (2 * math.pi * F.sqrt(F.col("_det")))
-    dens = (cells.withColumn("_k", kernel).groupBy(*keys, "ix", "iy")
+    every = F.sequence(F.lit(0), F.lit(last))
+    grid = stats.withColumn("ix", F.explode(every)).withColumn("iy", F.explode(every)).withColumn("_k", F.lit(0.0))
+    shared = [*keys, "ix", "iy", "_k", "_n", "_x0", "_y0", "_dx", "_dy"]
+    dens = (cells.withColumn("_k", kernel).select(*shared).unionByName(grid.select(*shared)).groupBy(*keys, "ix", "iy")
             .agg((F.sum("_k") / F.first("_n")).alias("density"), F.first(gx).alias("x"), F.first(gy).alias("y"),
                  F.first(F.col("_dx") * F.col("_dy")).alias("_cell")))
     return dens

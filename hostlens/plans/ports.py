@@ -1,7 +1,7 @@
 """Registered services running on non-standard ports.
 
-The port registry is a fixed dimension of a few rows.  It is read once, size
-checked, and inlined as a literal map, so each host's mismatching services are
+The port registry lists service names and does not grow with the scans.  It is
+read once and inlined as a literal map, so each host's mismatching services are
 found with array functions on the host row: no explode, no join, no shuffle
 before the one per-country aggregation.
 """
@@ -21,15 +21,10 @@ from hostlens.sources.sinks import settle
 # The two countries always shown after the top six in the breakdown.
 PINNED_COUNTRIES = ("Peru", "Philippines")
 
-MAX_REGISTRY_ROWS = 1_000
-
 
 def registry_names(registry: DataFrame) -> list[str]:
-    """Registered service names in listing order; a small fixed dimension, size checked."""
-    rows = registry.orderBy("position").select("service_name").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"port registry larger than {MAX_REGISTRY_ROWS} rows")
-    return [r["service_name"] for r in rows]
+    """Registered service names in listing order; each becomes a column of the result."""
+    return [r["service_name"] for r in registry.orderBy("position").select("service_name").collect()]
 
 
 def _equals(value: str):
@@ -170,6 +165,6 @@ def mismatch_difference_by_region(spark: SparkSession, tables_dir: str,
     everyone = rows.where(F.col("side") == "all").select("name", F.col("proportion_nonstandard").alias("_a"))
     diff = cohort.join(everyone, "name").select("name", (F.col("_c") - F.col("_a")).alias("diff"))
     regions = t.region_shapes.select("admin").distinct()
-    covered = cover_regions(regions, diff, "admin", "name").select("admin", "diff")
-    return two_slope_scale(covered, "diff")
+    # Scaled over all countries, whether the map shows them or not.
+    return cover_regions(regions, two_slope_scale(diff, "diff"), "admin", "name").select("admin", "diff", "scaled")
 

@@ -12,7 +12,7 @@ from hostlens.plans.exposure import open_ports_cdf, os_share_by_continent
 from hostlens.plans.ports import nonstandard_ports_by_country
 from hostlens.plans.protocols import insecure_service_rates
 from hostlens.plans.vulnerabilities import cve_prevalence_by_country, with_match_stats
-from hostlens.session import table_root
+from hostlens.session import new_table
 from hostlens.sources.hosts import with_sides
 from hostlens.sources.sinks import export_table
 
@@ -72,7 +72,7 @@ def export_result_tables(spark: SparkSession, tables_dir: str, target: str | Non
                          cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Write each summary table as header CSV and as JSON Lines under ``target`` and return an index
     of what was written: table, format, path and the row count read back from the files."""
-    root = target or f"{table_root(spark)}/exports"
+    root = target or new_table(spark, "exports")
     index = []
     for name, job in EXPORTED.items():
         result = job(spark, tables_dir, cohort_asn=cohort_asn)

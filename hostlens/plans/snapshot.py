@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import ipv4, open_tables
-from hostlens.session import table_root
+from hostlens.session import new_table
 from hostlens.sources.hosts import COMPLETENESS, TIEBREAK, completeness, latest_records, split_valid_addresses
 from hostlens.sources.sinks import materialize, settle
 
@@ -42,7 +42,7 @@ def build_snapshot(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_snapshot(hosts: DataFrame, target: str, quarantine: str | None = None) -> DataFrame:
-    """Write the snapshot (all nested host fields) to ``target``, replacing what was there.
+    """Write the snapshot (all nested host fields) to the new table ``target``.
 
     Malformed-address rows go to ``quarantine`` when given.  The written table is
     returned, read back, so later steps start from storage rather than lineage.
@@ -57,8 +57,8 @@ def load_host_snapshot(spark: SparkSession, tables_dir: str, target: str | None
     """Read raw scan records, quarantine malformed addresses, write the snapshot table and
     return its flat summary (one row per address)."""
     t = open_tables(spark, tables_dir)
-    root = table_root(spark)
-    stored = write_snapshot(t.hosts, target or f"{root}/host_snapshot", f"{root}/host_snapshot_quarantine")
+    stored = write_snapshot(t.hosts, target or new_table(spark, "host_snapshot"),
+                            new_table(spark, "host_snapshot_quarantine"))
     return snapshot_summary(stored)
 
 
@@ -111,7 +111,7 @@ def sample_baseline(spark: SparkSession, tables_dir: str, n: int = 10_000, seed:
                     target: str | None = None) -> DataFrame:
     """Uniform sample of at most ``n`` snapshot hosts per country name, stored as the baseline table."""
     t = open_tables(spark, tables_dir)
-    stored = materialize(sampled_records(t.hosts, n, seed), target or f"{table_root(spark)}/baseline_sample")
+    stored = materialize(sampled_records(t.hosts, n, seed), target or new_table(spark, "baseline_sample"))
     return stored.select(ipv4().alias("ipv4"), F.col("location.country").alias("country"),
                          F.col("autonomous_system.asn").alias("asn"), "row_num")
 

@@ -21,7 +21,7 @@ from hostlens.operators.joins import attach_baseline, compare_cohorts
 from hostlens.operators.statistics import binomial_test
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import advisory_patterns, ipv4, open_tables, uri_matches
-from hostlens.session import table_root
+from hostlens.session import new_table
 from hostlens.sources.hosts import cohort_flag, latest_records, snapshot, with_sides
 from hostlens.sources.sinks import materialize, settle
 
@@ -74,14 +74,12 @@ def advisory_summary(advisories: DataFrame) -> DataFrame:
 def ingest_advisory_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load feed rows into one advisory table, one row per id, and return its flat summary.
 
-    Rows without an id are quarantined; the table keeps every nested field and a
-    rerun replaces it.
+    Rows without an id are quarantined; the table keeps every nested field.
     """
     t = open_tables(spark, tables_dir)
     kept, bad = latest_advisories(t.advisories)
-    root = table_root(spark)
-    materialize(bad, f"{root}/advisories_quarantine")
-    stored = materialize(kept, target or f"{root}/advisories")
+    materialize(bad, new_table(spark, "advisories_quarantine"))
+    stored = materialize(kept, target or new_table(spark, "advisories"))
     return advisory_summary(stored)
 
 
@@ -145,7 +143,7 @@ def host_cve_map(spark: SparkSession, tables_dir: str, target: str | None = None
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "operating_system")
     return materialize(host_cve_map_from(hosts, t.advisories, t.hosts),
-                       target or f"{table_root(spark)}/host_cve_map")
+                       target or new_table(spark, "host_cve_map"))
 
 
 def uri_match_stats(hosts: DataFrame, advisories: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,7 @@ def build_session(master: str = "local[*]", app_name: str = "hostlens",
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -72,3 +74,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def table_root(spark: SparkSession) -> str:
     """Folder under the shared checkpoint location where jobs keep their tables."""
     return ensure_checkpoint_dir(spark).rstrip("/") + "/hostlens-tables"
+
+
+def new_table(spark: SparkSession, name: str) -> str:
+    """A place of its own for one stored table: no other call or user is ever given the same."""
+    return f"{table_root(spark)}/{name}/{uuid.uuid4().hex}"

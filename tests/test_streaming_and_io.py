@@ -4,73 +4,87 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from hostlens.plans.protocols import insecure_service_rates
-from hostlens.plans.snapshot import build_snapshot, snapshot_summary
+from hostlens.plans.snapshot import build_snapshot, load_host_snapshot, snapshot_summary
 from hostlens.plans.vulnerabilities import host_cve_map_from
 from hostlens.sources.catalog import Tables
 from hostlens.sources.exports import read_csv_export, read_json_export
 from hostlens.sources.hosts import snapshot
 from hostlens.sources.sinks import export_table
-from hostlens.streaming.upserts import CveMapStore, SnapshotUpsert, run_available, stream_insecure_counts
+from hostlens.streaming.upserts import (CveMapStore, stream_host_snapshot_upsert, stream_insecure_counts, stream_of,
+                                        stream_snapshot)
 from sqlcheck import rows_of_spark
 
 
-def split_hosts(spark, folder, parts):
-    """Write the odd-row hosts table as ``parts`` files under ``folder`` (one file each)."""
+def test_stream_snapshot_survives_restart(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
     hosts = Tables(spark, data_dir("odd")).hosts
-    part = F.pmod(F.xxhash64("host_identifier.ipv4"), F.lit(parts))
-    paths = []
-    for i in range(parts):
-        path = os.path.join(folder, f"part{i}")
-        hosts.where(part == i).coalesce(1).write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return hosts, paths
+    source, root = f"{work}/hosts.parquet", f"{work}/state"
+    part = F.pmod(F.xxhash64("last_updated_at"), F.lit(2))  # records of one address fall into both parts
+    hosts.where(part == 0).repartition(3).write.parquet(source)
+    stream_snapshot(stream_of(spark, source), root)
+    hosts.where(part == 1).write.mode("append").parquet(source)  # arrives after a stop
+    snap, bad = stream_snapshot(stream_of(spark, source), root)
+    want, want_bad = build_snapshot(hosts)
+    assert rows_of_spark(snapshot_summary(snap)) == rows_of_spark(snapshot_summary(want))
+    assert bad.count() == want_bad.count()
+    assert spark.read.parquet(f"{root}/records").count() == hosts.count()
 
 
-def test_stream_snapshot_survives_restart(spark):
-    work = tempfile.mkdtemp(prefix="stream-")
-    hosts, paths = split_hosts(spark, os.path.join(work, "parts"), 3)
-    source = os.path.join(work, "source")
-    os.makedirs(source)
-
-    def publish(i):
-        name = [f for f in os.listdir(paths[i]) if f.endswith(".parquet")][0]
-        os.link(os.path.join(paths[i], name), os.path.join(source, f"batch{i}.parquet"))
-
-    upsert = SnapshotUpsert(spark, os.path.join(work, "snapshot"))
-    publish(2)
-    publish(0)
-    run_available(spark, source, os.path.join(work, "_stream"), lambda df, bid: upsert.apply(df, bid))
-    publish(1)  # arrives after a stop; the restarted stream reads only the new file
-    run_available(spark, source, os.path.join(work, "_stream"), lambda df, bid: upsert.apply(df, bid))
-    assert upsert.apply(hosts, 0) is False  # an applied batch id is never applied again
-    got = rows_of_spark(snapshot_summary(upsert.current()))
-    want = rows_of_spark(snapshot_summary(build_snapshot(hosts)[0]))
-    assert got == want
+def test_stream_jobs_read_tables_of_part_files(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    Tables(spark, data_dir("odd")).hosts.repartition(4).write.parquet(f"{folder}/hosts.parquet")
+    assert rows_of_spark(stream_host_snapshot_upsert(spark, folder)) == rows_of_spark(load_host_snapshot(spark, folder))
+    assert rows_of_spark(stream_insecure_counts(spark, folder)) == rows_of_spark(insecure_service_rates(spark, folder))
 
 
 def test_stream_insecure_counts_equal_batch(spark):
     folder = data_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="stream-rates-")
-    assert rows_of_spark(stream_insecure_counts(spark, folder, root=root)) == \
-        rows_of_spark(insecure_service_rates(spark, folder))
+    for _ in range(2):  # the second call finds nothing new
+        assert rows_of_spark(stream_insecure_counts(spark, folder, root=root)) == \
+            rows_of_spark(insecure_service_rates(spark, folder))
 
 
 def test_incremental_map_equals_full_map(spark):
     t = Tables(spark, data_dir("odd"))
-    store = CveMapStore(spark, tempfile.mkdtemp(prefix="cve-store-"))
-    part = F.pmod(F.xxhash64("host_identifier.ipv4"), F.lit(2))
+    root = tempfile.mkdtemp(prefix="cve-store-")
+    store = CveMapStore(spark, root)
+    part = F.pmod(F.xxhash64("last_updated_at"), F.lit(2))
     store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 0), 0)
-    store.apply_hosts(t.hosts.where(part == 0), 1)
-    store.apply_hosts(t.hosts.where(part == 1), 2)
-    assert store.apply_hosts(t.hosts.where(part == 1), 2) is False
-    store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 3)
-    store.apply_hosts(t.hosts, 4)  # every record again: nothing changes
-    full = host_cve_map_from(snapshot(t.hosts, "operating_system"), t.advisories)
-    assert rows_of_spark(store.current()) == rows_of_spark(full)
+    store.apply_hosts(t.hosts.where(part == 0), 0)
+    # A batch that stopped after its rows were stored, before they were matched, and is applied again.
+    store._match = lambda uris, patterns: None
+    store.apply_hosts(t.hosts.where(part == 1), 1)
+    store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 1)
+    store = CveMapStore(spark, root)
+    store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 1)
+    store.apply_hosts(t.hosts.where(part == 1), 1)
+    full = rows_of_spark(host_cve_map_from(snapshot(t.hosts, "operating_system"), t.advisories))
+    assert rows_of_spark(store.current()) == full
+    store.apply_hosts(t.hosts, 2)  # every record again: nothing changes
+    assert rows_of_spark(store.current()) == full
+
+
+def test_unreadable_store_is_an_error_and_keeps_its_rows(spark):
+    root = tempfile.mkdtemp(prefix="cve-store-")
+    CveMapStore(spark, root)
+    with open(f"{root}/patterns/part-bad.parquet", "w") as f:
+        f.write("deliberately broken file made up for this test")
+    with pytest.raises(Exception):
+        CveMapStore(spark, root).apply_hosts(Tables(spark, data_dir("odd")).hosts, 0)
+    assert CveMapStore(spark, root).table("hosts").count() > 0
+
+
+def test_stored_tables_keep_apart(spark):
+    first = load_host_snapshot(spark, data_dir("odd"))
+    before = rows_of_spark(first)
+    load_host_snapshot(spark, data_dir("sf0.001"))
+    assert rows_of_spark(first) == before
 
 
 def test_export_round_trip(spark):
