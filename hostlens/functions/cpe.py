@@ -51,11 +51,13 @@ def invalid_reason(cpe: Column, max_wildcards: int = MAX_WILDCARDS) -> Column:
 
 
 def wildcard_mask(cpe: Column) -> Column:
-    """Bit i (i = 0..9) set when compared field i is ``*``: the pattern's wildcard mask."""
-    fields = compared_fields(cpe)
-    return F.aggregate(F.sequence(F.lit(0), F.lit(COMPARED_COUNT - 1)), F.lit(0),
-                       lambda acc, i: acc + F.when(F.try_element_at(fields, i + 1) == "*",
-                                                   F.pow(F.lit(2), i).cast("int")).otherwise(0))
+    """Bit i (i = 0..9) set when compared field i is ``*``: the pattern's wildcard mask.
+
+    The string is read outside the lambdas: Spark can push a join filter to the wrong side when a
+    column occurs inside a lambda only.
+    """
+    bits = F.transform(compared_fields(cpe), lambda f, i: F.when(f == "*", F.pow(F.lit(2), i).cast("int")).otherwise(0))
+    return F.aggregate(bits, F.lit(0), lambda acc, bit: acc + bit)
 
 
 def masked_fields(cpe: Column, mask: Column) -> Column:

@@ -1,5 +1,6 @@
 """Joins, sampling and curves against brute-force versions on rows built here."""
 
+import hashlib
 import math
 import random
 
@@ -14,6 +15,7 @@ from hostlens.operators.joins import pattern_keys, wildcard_join
 from hostlens.operators.windows import grouped_cdf, stratified_sample
 from hostlens.plans.covariates import density_levels, kde_2d, lowess
 from hostlens.plans.exposure import curve_crossing, interpolate_curve, log_grid
+from hostlens.plans.ports import nonstandard_ports_from
 
 FIELDS = ["a", "b", "*"]
 
@@ -56,6 +58,10 @@ def test_stratified_sample_sizes_and_numbers(spark):
             by.setdefault(r["country"], []).append(r["row_num"])
         assert {k: len(v) for k, v in by.items()} == {k: min(100, c) for k, c in sizes.items()}
         assert all(sorted(v) == list(range(1, len(v) + 1)) for v in by.values())
+        direct = {c: sorted((i for i, k in rows if k == c), key=lambda i: hashlib.md5(f"3:{i}".encode()).hexdigest())
+                  for c in sizes}
+        assert {(r["country"], r["row_num"], r["id"]) for r in out} == \
+            {(c, n, i) for c, ids in direct.items() for n, i in enumerate(ids[:100], 1)}
         ids = sorted(r["id"] for r in out)
         assert len(ids) == len(set(ids))
         if parts == 1:
@@ -132,6 +138,32 @@ def test_lowess_matches_numpy_version(spark):
     assert lowess(small, "x", "y", ["id"]).count() == 0
 
 
+def test_lowess_fits_every_distinct_x(spark):
+    x = np.random.default_rng(3).permutation(2_500) / 10
+    y = np.sin(x / 20)
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "id int, x double, y double")
+    got = {r["id"]: r["fitted"] for r in lowess(df, "x", "y", ["id"], frac=0.1, iterations=0).collect()}
+    assert np.allclose([got[i] for i in range(2_500)], numpy_lowess(x, y, 0.1, 0), rtol=1e-7, atol=1e-9)
+
+
+def test_kde_returns_every_cell_beside_a_distant_outlier(spark):
+    pts = np.vstack([np.random.default_rng(5).normal(0, 1, (200, 2)), [[400, 400.5]]])
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in pts], "x double, y double")
+    rows = kde_2d(df, "x", "y", gridsize=50).collect()
+    assert {(r["ix"], r["iy"]) for r in rows} == {(i, j) for i in range(50) for j in range(50)}
+    assert min(r["density"] for r in rows) == 0.0
+
+
+def test_large_port_registry(spark):
+    registry = spark.createDataFrame([(i, f"s{i}", i) for i in range(1, 1_002)],
+                                     "position long, service_name string, port long")
+    hosts = spark.sql("""SELECT named_struct('country', 'Peru') location, named_struct('asn', 5L) autonomous_system,
+                         array(named_struct('service_name', 'S1001', 'port', 7L),
+                               named_struct('service_name', 's2', 'port', 2L)) services""")
+    row = nonstandard_ports_from(hosts, registry).where("side = 'all'").first()
+    assert (row["hosts_with_nonstandard_ports"], row["pct_s1001"], row["pct_s2"]) == (1, 1.0, None)
+
+
 def test_kde_matches_direct_sum_and_integrates(spark):
     rng = np.random.default_rng(5)
     pts = rng.multivariate_normal([10, 1], [[9, 1], [1, 0.5]], 40)
