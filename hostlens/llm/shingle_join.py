@@ -7,9 +7,10 @@ indexing it with each shingle left out; that covers two differences at once, and
 decides for each band how many segments to index that way.
 
 Documents that meet are not compared pair by pair. Each is compared exactly with the first of its
-group, the one that meets most others: among edited copies that is the original or close to it. Two documents that may be linked, but are not both linked to the first, must share some of
-the shingles by which they differ from it, so they meet again in a smaller group under such a
-shingle, until no group is left. The links found this way connect all that similar pairs connect.
+group, the one that meets most others: among edited copies that is the original or close to it. Two
+documents that may be linked, but are not both linked to the first, must share some of the shingles by
+which they differ from it, so they meet again in a smaller group under such a shingle, until no group
+is left. The links found this way connect all that similar pairs connect.
 """
 
 from __future__ import annotations
@@ -57,6 +58,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     return owner[new], prints[new]
 
 
+def sets_of(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """The sorted shingle set of each text."""
+    found = []
+    for first, end, data, offsets in text_chunks(texts):
+        owner, prints = shingle_sets(data, offsets, size)
+        found += np.split(prints, np.searchsorted(owner, np.arange(1, end - first)))
+    return found
+
+
 def most_apart(total: int, percent: int) -> int:
     """Most shingles by which two linked sets can differ, if their sizes add up to ``total``."""
     return total * (100 - percent) // (100 + percent)
@@ -148,28 +158,29 @@ def compare(left: np.ndarray, right: np.ndarray, percent: int, common: np.ndarra
     return 100 * (union - len(apart)) >= percent * union, apart[order[:reach + 1]]
 
 
-def common_shingles(sets: DataFrame) -> np.ndarray:
+def common_shingles(sets: DataFrame, words: int) -> np.ndarray:
     """About how many sets hold each shingle, in a table of fixed size by the shingle's leading bits.
 
     It only orders shingles, so shared places cost time but change no result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
-            places, counts = np.unique((prints >> SKETCH_SHIFT).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"place": places, "count": counts})
+            for first, end, data, offsets in text_chunks(batch.column(0)):
+                prints = shingle_sets(data, offsets, words)[1]
+                places, counts = np.unique((prints >> SKETCH_SHIFT).astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"place": places, "count": counts})
 
     table = np.zeros(1 << (64 - int(SKETCH_SHIFT)), np.uint32)
-    found = (sets.select("shingles").mapInArrow(count, "place long, count long")
+    found = (sets.select("text").mapInArrow(count, "place long, count long")
              .groupBy("place").agg(F.sum("count").alias("count")).where("count > 3").toArrow())
     table[found["place"].to_numpy()] = np.minimum(found["count"].to_numpy(), np.iinfo(np.uint32).max)
     return table
 
 
-def link_few(group: pa.Table, percent: int) -> pa.Table:
+def link_few(group: pa.Table, words: int, percent: int) -> pa.Table:
     """Links that connect all similar sets of a small group, each compared with all after it."""
     keys = group["key"].to_pylist()
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+    sets = sets_of(group["text"], words)
     sizes = np.array([len(x) for x in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.cumsum(sizes) - sizes
@@ -186,26 +197,28 @@ def link_few(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
-def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all similar sets among those that meet in ``entries``.
 
     ``entries`` has the columns entry, key, rank and far, where a higher rank comes first in a group;
-    ``sets`` has the columns key and shingles.
+    ``sets`` has the columns key and text: texts take less room than their fingerprints, so tasks make those anew.
     """
-    common = sets.sparkSession.sparkContext.broadcast(common_shingles(sets))
+    common = None
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, under = [], []
-            for own, first in zip(batch.column(3), batch.column(4)):
-                ok, apart = compare(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (own, first)), percent, common.value)
+            firsts = batch.column(4).dictionary_encode()  # many rows share a first
+            first_sets = sets_of(firsts.dictionary, words)
+            for own, first in zip(sets_of(batch.column(3), words), firsts.indices.to_pylist()):
+                ok, apart = compare(own, first_sets[first], percent, common.value)
                 linked.append(ok)
                 under.append(apart.view(np.int64))
             yield pa.RecordBatch.from_pydict({"key": batch.column(0), "rank": batch.column(1), "first": batch.column(2),
                                               "linked": linked, "under": pa.array(under, pa.list_(pa.int64()))})
 
     def settle(group: pa.Table) -> pa.Table:
-        return link_few(group, percent)
+        return link_few(group, words, percent)
 
     links = None
     while True:
@@ -230,8 +243,11 @@ def link_sets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         settled = stored(members.join(sets, "key").groupBy("first").applyInArrow(settle, "a long, b long"), "links")
         links = links.unionByName(settled)
         pairs = pairs.join(sizes.where(F.col("others") > FEW).select("first"), "first")
-        both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("shingles").alias("others")), "first")
-                .select("key", "rank", "first", "shingles", "others"))
+        if pairs.isEmpty():
+            return links
+        common = common or sets.sparkSession.sparkContext.broadcast(common_shingles(sets, words))
+        both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("text").alias("others")), "first")
+                .select("key", "rank", "first", "text", "others"))
         compared = stored(both.mapInArrow(check, "key long, rank long, first long, linked boolean, under array<long>"), "compared")
         found = compared.where("linked").selectExpr("key a", "first b")
         links = links.unionByName(found)
@@ -271,16 +287,17 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
                 text, entries = bands.entries(owner[new[owner]], prints[new[owner]], np.where(new, sizes, 0))
                 yield pa.RecordBatch.from_pydict({"entry": entries.view(np.int64), "key": keys[text]})
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows that repeat a doc_id may hold another text than the one the key stands for.
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1)):
-                owner, prints = shingle_sets(data, offsets, words)
-                cuts = np.searchsorted(owner, np.arange(end - first + 1))
-                yield pa.RecordBatch.from_pydict({"key": batch.column(0)[first:end], "shingles": pa.array(
-                    [prints[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                rows = batch.slice(first, end - first)
+                keys = set_keys(*shingle_sets(data, offsets, words), end - first)[1]
+                yield rows.filter(pa.array(keys == rows.column(0).to_numpy()))
 
     measured = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, key long"), "shingle-counts")
-    entries = stored(texts.select("doc_id", "text").mapInArrow(index, "entry long, key long"), "entries")
+    # Counted and joined in the same partitions, so the index crosses the network once.
+    entries = texts.select("doc_id", "text").mapInArrow(index, "entry long, key long").repartition("entry")
     meeting = entries.groupBy("entry").agg(F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("met")).where("first < last")
     entries = stored(entries.join(meeting.select("entry", "met"), "entry"), "meeting")
     ranks = entries.groupBy("key").agg(F.sum("met").alias("rank"))
@@ -288,9 +305,8 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     # One text for each set that meets another.
     chosen = (measured.join(entries.select("key").distinct(), "key", "left_semi")
               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
-    sets = stored(texts.join(chosen, "doc_id").select("key", "text").mapInArrow(collect, "key long, shingles binary")
-                  .dropDuplicates(["key"]), "sets")
-    groups = connected(link_sets(entries, sets, percent))
+    sets = stored(texts.join(chosen, "doc_id").distinct().select("key", "text").mapInArrow(own_text, "key long, text string"), "sets")
+    groups = connected(link_sets(entries, sets, words, percent))
     named = (measured.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))
              .join(groups.withColumnRenamed("node", "key"), "key", "left")
              .withColumn("component", F.coalesce("component", "key")))
