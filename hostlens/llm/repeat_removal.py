@@ -6,6 +6,9 @@ found elsewhere too are sorted. Tasks send sorted runs in which each suffix is s
 shares with the one before it and the rest. A loser tree merges the runs; it knows how much each head
 shares with the last winner and never compares that part again. Equal suffixes with equal text before
 them are copies; suffixes that only begin alike are compared window by window.
+
+An anchor found more than FEW times could fill a task on its own. Its windows are dealt out by their own
+fingerprints instead, each at most once per chunk of text, and the earliest place of each one stays.
 """
 
 from __future__ import annotations
@@ -25,8 +28,12 @@ from hostlens.llm.textbytes import SpanHash, text_chunks
 WINDOW = 100
 ANCHOR = 32
 BUCKET_BYTES = 8 << 20
-FILTER_BITS = 26  # of the table that tells repeated anchors; shared places cost work, not results
+FEW = 4096
+FILTER_BITS = 26  # of the tables that tell repeated and frequent anchors; shared places cost work, not results
 RUN_COLUMNS = "bucket int, run binary, doc_id long, start long, stop long"
+# A window's two fingerprints, and where it starts.
+PLACED = np.dtype([("one", "<u8"), ("two", "<u8"), ("doc_id", "<i8"), ("start", "<i8")])
+SHUFFLED = np.random.default_rng(7).permutation(256).astype(np.uint8)  # other byte values for the second fingerprint
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -152,6 +159,33 @@ def repeats_of(group: list[tuple]) -> Iterator[tuple[int, int, int]]:
             yield document, begun, place - least + WINDOW
 
 
+def placed_windows(data: np.ndarray, begin: np.ndarray, low: np.ndarray, high: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """All windows that start from ``low`` to ``high`` in texts that begin at ``begin``."""
+    counts = high - low + 1
+    at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+    windows = np.empty(len(at), PLACED)
+    windows["one"], windows["two"] = SpanHash(data)(at, at + WINDOW), SpanHash(SHUFFLED[data])(at, at + WINDOW)
+    windows["doc_id"], windows["start"] = np.repeat(documents, counts), at - np.repeat(begin, counts)
+    return windows
+
+
+def earliest(windows: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """The earliest place of each window, and what the others cover as (doc_id, first byte, end)."""
+    windows = windows[np.lexsort((windows["start"], windows["doc_id"], windows["two"], windows["one"]))]
+    one, two = windows["one"], windows["two"]
+    new = np.concatenate(([True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])))[:len(windows)]
+    kept, group = windows[new], np.cumsum(new) - 1
+    later = (windows["doc_id"] != kept["doc_id"][group]) | (windows["start"] != kept["start"][group])
+    documents, starts = windows["doc_id"][later], windows["start"][later]
+    order = np.lexsort((starts, documents))
+    documents, starts = documents[order], starts[order]
+    # Windows that start side by side make one span.
+    apart = (documents[1:] != documents[:-1]) | (starts[1:] > starts[:-1] + 1)
+    first = np.flatnonzero(np.concatenate(([True], apart))[:len(starts)])
+    last = np.flatnonzero(np.concatenate((apart, [True]))[:len(starts)])
+    return kept, list(zip(documents[first].tolist(), starts[first].tolist(), (starts[last] + WINDOW).tolist()))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a WINDOW-byte string that also starts earlier in the corpus.
 
@@ -172,12 +206,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     bitmaps = (texts.select("text").mapInArrow(list_anchors, "anchor long, uses long").groupBy("anchor").agg(F.sum("uses").alias("uses"))
-               .where("uses > 1").select(place.alias("place")).groupBy(F.expr("place div 32768").alias("part"))
-               .agg(F.expr("bitmap_construct_agg(place % 32768)").alias("bits")).toArrow().to_pylist())
-    table = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+               .where("uses > 1").select(place.alias("place"), "uses").groupBy(F.expr("place div 32768").alias("part"))
+               .agg(F.expr("bitmap_construct_agg(place % 32768)").alias("repeated"),
+                    F.expr(f"bitmap_construct_agg(if(uses > {FEW}, place % 32768, null))").alias("frequent")).toArrow().to_pylist())
+    tables = {name: np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8) for name in ("repeated", "frequent")}
     for row in bitmaps:
-        table[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    repeated = docs.sparkSession.sparkContext.broadcast(table.ravel())
+        for name, table in tables.items():
+            table[row["part"]] = np.frombuffer(row[name], np.uint8)
+    known = docs.sparkSession.sparkContext.broadcast({name: table.ravel() for name, table in tables.items()})
 
     def output(runs: list[tuple], spans: list[tuple]) -> pa.RecordBatch:
         rows = [(*run, None, None, None) for run in runs] + [(None, None, *span) for span in spans]
@@ -187,15 +223,28 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, _, data, offsets in text_chunks(batch.column(1), 8 << 20):
-                owner, at, low, high, prints = anchors(data, offsets)
-                spot = (prints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                chosen = np.flatnonzero(repeated.value[spot >> 3] >> (spot & 7).astype(np.uint8) & 1)
-                begin, end = offsets[owner[chosen]], offsets[owner[chosen] + 1]
-                documents = batch.column(0).to_numpy()[first + owner[chosen]]
-                text, spans, runs = data.tobytes(), [], {}
+            for first, end, data, offsets in text_chunks(batch.column(1), 8 << 20):
+                ids, found, windows = batch.column(0).to_numpy()[first:end], [], []
+                # Anchors are looked up in smaller pieces, as that takes many times the memory of the text.
+                for part, _, piece, cuts in text_chunks(batch.column(1)[first:end]):
+                    owner, at, low, high, prints = anchors(piece, cuts)
+                    spot = (prints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+                    repeated, frequent = (known.value[name][spot >> 3] >> (spot & 7).astype(np.uint8) & 1 for name in ("repeated", "frequent"))
+                    chosen = np.flatnonzero(frequent)
+                    windows.append(placed_windows(piece, cuts[owner[chosen]], low[chosen], high[chosen], ids[part + owner[chosen]]))
+                    chosen = np.flatnonzero(repeated & ~frequent)
+                    bucket = (prints[chosen] % np.uint64(buckets)).astype(np.int64)
+                    found.append(np.stack((at[chosen] + offsets[part], low[chosen] + offsets[part], high[chosen] + offsets[part],
+                                           part + owner[chosen], bucket)))
+                windows, spans = earliest(np.concatenate(windows))
+                # The windows are in the order of their first fingerprint, and so are their buckets.
+                bucket = (windows["one"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+                dealt = [(buckets + at, windows[x:y].tobytes()) for at, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+                at, low, high, owner, bucket = np.concatenate(found, axis=1)
+                text, runs = data.tobytes(), {}
                 for x, a, b, l, h, d, bucket in zip(*(v.tolist() for v in (
-                        at[chosen], begin, end, low[chosen], high[chosen], documents, prints[chosen] % np.uint64(buckets)))):
+                        at, offsets[owner], offsets[owner + 1], low, high, ids[owner], bucket))):
                     right = text[x:min(b, x + WINDOW)]
                     suffix = right + text[max(a, x - WINDOW + ANCHOR):x][::-1] + bytes([len(right)])
                     row, run = (d, x - a, x - h, x - l), runs.setdefault(bucket, {})
@@ -204,9 +253,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         run[suffix], row = row, other
                     if row is not None and row[:2] != run[suffix][:2]:
                         spans.append((row[0], row[1] - row[3], row[1] - row[2] + WINDOW))
-                yield output([(bucket, front_code(sorted((s, *row) for s, row in run.items()))) for bucket, run in runs.items()], spans)
+                yield output(dealt + [(bucket, front_code(sorted((s, *row) for s, row in run.items()))) for bucket, run in runs.items()], spans)
 
     def merge_runs(group: pa.Table) -> pa.Table:
+        if group["bucket"][0].as_py() >= buckets:
+            return pa.Table.from_batches([output([], earliest(np.concatenate([np.frombuffer(run, PLACED) for run in group["run"].to_pylist()]))[1])])
         spans, alike = [], []
         for same, suffix, row in merge([Run(run) for run in group["run"].to_pylist()]):
             if alike and same == len(suffix) == len(alike[-1][0]):  # a copy: the earlier one stays

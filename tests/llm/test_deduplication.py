@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from hostlens.llm import shingle_join
+from hostlens.llm import repeat_removal, shingle_join
 from hostlens.llm.components import connected
 from hostlens.llm.exact_dedup import group_copies
 from hostlens.llm.repeat_removal import remove_repeats
@@ -70,9 +70,7 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(21)}, 30: 30, 35: 30, 40: 30}
 
 
-def test_repeated_passages(documents):
-    texts = odd_texts()
-    texts += [texts[-1][10:400] + "é" + texts[12], "ab" * 300, texts[20][100:199], texts[20][100:200]]
+def check_repeats(documents, texts):
     rows = {r.doc_id: r for r in remove_repeats(documents(texts)).collect()}
     seen = set()
     for i, text in enumerate(texts):
@@ -85,4 +83,27 @@ def test_repeated_passages(documents):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         spans = sum(g and not (at and gone[at - 1]) for at, g in enumerate(gone))
         assert rows[i][1:6] == (len(data), sum(gone), spans, hashlib.sha256(kept).hexdigest(), kept)
+
+
+def test_repeated_passages(documents):
+    texts = odd_texts()
+    texts += [texts[-1][10:400] + "é" + texts[12], "ab" * 300, texts[20][100:199], texts[20][100:200]]
+    check_repeats(documents, texts)
     assert remove_repeats(documents(texts).where("false")).count() == 0
+
+
+def test_frequent_sentence_does_not_fill_a_task(documents, monkeypatch):
+    compare = repeat_removal.repeats_of
+
+    def compare_few(group):
+        assert len(group) <= 20
+        return compare(group)
+
+    monkeypatch.setattr(repeat_removal, "repeats_of", compare_few)
+    monkeypatch.setattr(repeat_removal, "FEW", 20, raising=False)
+    monkeypatch.setattr(repeat_removal, "BUCKET_BYTES", 10_000)
+    rng = random.Random(5)
+    sentence = " This made-up sentence stands in every one of the texts. "
+    texts = [" ".join(words(rng, 20)) + sentence + " ".join(words(rng, 20)) for _ in range(60)]
+    texts += [texts[i][40:40 + size] + texts[i + 1][-90:] for i, size in enumerate((120, 150, 180, 200))]
+    check_repeats(documents, odd_texts() + texts)
