@@ -110,11 +110,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, factor
     is the Euclidean distance; ties go to the smaller vec_id. Vectors that are null, empty, zero or
     hold null or non-finite components take no part, nor do rows without a vec_id. Only vectors of the same
     length are compared. With fewer than ``k`` candidates all are returned. An empty table gives an
-    empty result. Rows with the same vec_id count as one row's repeats and are never each other's neighbours.
+    empty result. Rows with the same vec_id count as one row: of their vectors that can take part the least one
+    (by its first component that differs) stands for all, and it is a query if any of them is.
     """
     rows = stored(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), is_query.alias("is_query"),
                                  F.col("embedding").cast("array<double>").alias("vector"))
                   .where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+                  .groupBy("vec_id").agg(F.max("is_query").alias("is_query"), F.min("vector").alias("vector"))
                   .withColumn("dim", F.size("vector")), "vectors")
     total, asked = rows.agg(F.count("*"), F.count_if("is_query")).first()
     shards, blocks = max(1, -(-total // SHARD_ROWS)), max(1, -(-asked // BLOCK_ROWS))
@@ -154,7 +156,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, factor
                .select("dim", "shard", "block", "vec_id", "vector"))
     keys = ["dim", "shard", "block"]
     found = trees.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(
-        search, "query_id long, vec_id long, score double").distinct()
+        search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

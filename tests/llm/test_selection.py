@@ -31,6 +31,20 @@ def test_neighbours(spark):
     assert nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    points = np.random.default_rng(2).normal(size=(40, 3))
+    rows = [(i, p) for i, p in enumerate(points.tolist())]
+    rows += rows + [(i, [9.0, 9.0, 9.0]) for i in range(5)]  # of different vectors the least one counts
+    found = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 8).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    for i in range(8):
+        away = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        away[i] = np.inf
+        assert found.pop(i) == np.argsort(away)[:10].tolist()
+    assert not found
+
+
 def test_mix_reaches_weights_and_moves_shortages(documents):
     docs = documents(["word " * 50] * 400 + [None, ""]).withColumn(
         "lang", F.when(F.col("doc_id") < 20, "de").otherwise("en")).withColumn("source", F.when(F.col("doc_id") % 4 == 0, "a").otherwise("b"))
