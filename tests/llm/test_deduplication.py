@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+from corpus_pipeline import drop_copies, keep_good
 from hostlens.llm import repeat_removal, shingle_join
 from hostlens.llm.components import connected
 from hostlens.llm.exact_dedup import group_copies
@@ -39,6 +40,16 @@ def test_exact_copies(documents):
     assert group_copies(documents([(None, "a"), (1, "a"), (1, "a")])).select("keep_id", "group_size").collect() == [(1, 2), (1, 2)]
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark, documents, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents([(None, "a b"), (None, "a b"), (None, "c"), (1, "d"), (1, "d"), (2, "d"), (2, "e"), (3, None), (3, "")])
+    good = keep_good(spark, docs, str(tmp_path))
+    assert good.count() == 9 and good.where("doc_id is null").count() == 0
+    rows = drop_copies(spark, good, str(tmp_path)).select("doc_id", "text").collect()
+    assert sorted(r.text or "" for r in rows) == ["", "a b", "c", "d", "e"]
+    assert {r.text: r.doc_id for r in rows}["d"] == 1
+
+
 def linked_groups(texts, size, percent):
     sets = []
     for text in texts:
