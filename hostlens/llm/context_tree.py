@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hostlens.llm.storage import read_table, stored
 from hostlens.llm.textbytes import text_chunks
 
-CONTEXT_BYTES = 5        # with the byte that follows, they fit into a long
+CONTEXT_BYTES = 4        # with the byte that follows, they fit into a long
 BLOCK_BYTES = 16 << 20
 END = "\n"               # the word that ends a document; no other word holds white space
 BLOCKS = ("block long, row int, doc_id long, held_out boolean, n_bytes long, words binary, "
@@ -77,7 +77,7 @@ class Spelling:
         self.at_joins, self.join_of = np.concatenate(at_joins), np.concatenate(join_of)
 
 
-def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn documents into rows of numbered words, and add each block's distinct words and spellings with their
     counts in the documents to learn from."""
     def rows(**columns) -> pa.RecordBatch:
@@ -89,10 +89,10 @@ def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         ("words", pa.binary()), ("number", pa.int32()), ("word", pa.string()), ("spelling", pa.int64()), ("count", pa.int64())])
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for first, end, _, offsets in text_chunks(batch.column("text"), BLOCK_BYTES):
+        for first, end, data, offsets in text_chunks(batch.column("text"), block_bytes):
             part, docs = batch.slice(first, end - first), end - first
-            texts = pc.ascii_lower(pc.fill_null(part.column("text"), "").cast(pa.large_string()))
-            split = pc.ascii_split_whitespace(texts)
+            texts = pa.LargeStringArray.from_buffers(docs, pa.py_buffer(offsets), pa.py_buffer(data))
+            split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
             words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
             filled = pc.greater(pc.binary_length(words), 0)
             words, owner = words.filter(filled).dictionary_encode(), owner[filled.to_numpy(zero_copy_only=False)]
@@ -177,7 +177,7 @@ def spelling_scores(spelled: DataFrame) -> DataFrame:
             .groupBy("spelling").agg(F.sum(F.log10(chosen)).alias("value")))
 
 
-def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_corpus(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text of ``docs`` by a model of the texts for which ``held_out`` is not true.
 
     A text counts as its words (runs without ASCII white space, A-Z lower-cased) and an end. One row per document:
@@ -189,7 +189,7 @@ def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
     An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = stored(texts.mapInArrow(read_blocks, BLOCKS), "word-blocks")
+    blocks = stored(texts.mapInArrow(lambda batches: read_blocks(batches, block_bytes), BLOCKS), "word-blocks")
     words = blocks.where("word is not null").select("block", "number", "word", "count")
     vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("known")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()

@@ -129,12 +129,15 @@ def test_places_are_a_permutation():
 
 # ---- text scores
 
+DEPTH = context_tree.CONTEXT_BYTES
+
+
 def spelled(words):
-    """Every byte of the words of one text with the five bytes before it, which reach back to the word before at most."""
+    """Every byte of the words of one text with the bytes before it, which reach back to the word before at most."""
     pairs = []
     for last, word in zip(["\n", *words], words):
-        letters = (b" " * 5 + last.encode() + b" ")[-5:] + word.encode() + b" "
-        pairs += [(letters[i - 5:i], letters[i]) for i in range(5, len(letters))]
+        letters = (b" " * DEPTH + last.encode() + b" ")[-DEPTH:] + word.encode() + b" "
+        pairs += [(letters[i - DEPTH:i], letters[i]) for i in range(DEPTH, len(letters))]
     return pairs
 
 
@@ -155,17 +158,17 @@ def tree_score(learned, words):
 
     def weighted(context, node):
         own = estimate(*counts(context, node))
-        if len(context) == 5:
+        if len(context) == DEPTH:
             return own
         longer = {before[-len(context) - 1:] for before, _ in seen if before.endswith(context)}
         return (own + math.prod(weighted(c, node) for c in longer)) / 2
 
     def one(context, node, depth=0):
-        zeros, ones = counts(context[5 - depth:], node)
+        zeros, ones = counts(context[DEPTH - depth:], node)
         here = (ones + .5) / (zeros + ones + 1)
-        if depth == 5 or not sum(counts(context[4 - depth:], node)):
+        if depth == DEPTH or not sum(counts(context[DEPTH - depth - 1:], node)):
             return here
-        share = estimate(zeros, ones) / 2 / weighted(context[5 - depth:], node)
+        share = estimate(zeros, ones) / 2 / weighted(context[DEPTH - depth:], node)
         return share * here + (1 - share) * one(context, node, depth + 1)
 
     total = 0
@@ -176,11 +179,12 @@ def tree_score(learned, words):
     return total
 
 
-def test_scores_equal_a_direct_computation(documents):
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_scores_equal_a_direct_computation(documents, block_bytes):
     texts = ["the cat the\x0bhat", "The  that\tCAT", None, "", " \n", "é the", "hat dog"]
     learned = [re.findall(r"[^\x20\x09-\x0d]+", (t or "").lower()) + ["\n"] for t in texts[:-1]]
     tokens = Counter(w for t in learned for w in t)
-    rows = context_tree.score_corpus(documents(texts), F.col("doc_id") == 6).orderBy("doc_id").collect()
+    rows = context_tree.score_corpus(documents(texts).coalesce(1), F.col("doc_id") == 6, block_bytes).orderBy("doc_id").collect()
     for row, words in zip(rows, [*learned, ["hat", "dog", "\n"]], strict=True):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(w in tokens for w in words), tokens.total())
         assert math.isclose(row.base_score, sum(math.log10((tokens[w] + 1) / (tokens.total() + len(tokens) + 1)) for w in words))
