@@ -26,7 +26,7 @@ from hostlens.llm.storage import read_table, stored
 from hostlens.llm.textbytes import text_chunks
 
 CONTEXT_BYTES = 4        # with the byte that follows, they fit into a long
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 END = "\n"               # the word that ends a document; no other word holds white space
 BLOCKS = ("block long, row int, doc_id long, held_out boolean, n_bytes long, words binary, "
           "number int, word string, spelling long, count long")
@@ -133,48 +133,60 @@ def bits(spelled: DataFrame, *keep: str) -> DataFrame:
     return spelled.selectExpr(*keep, "shiftright(spelling, 8) context", f"inline({nodes})")
 
 
+def weighed(level: DataFrame) -> DataFrame:
+    """Add to nodes (zeros, ones, and ``longer``: log probability by their longer contexts) the mixed log probability
+    and the share of a node's own estimate in it."""
+    estimate = (log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5)
+                - log_gamma(F.col("zeros") + F.col("ones") + 1) - math.log(math.pi))
+    level = level.withColumn("estimate", estimate)
+    if "longer" not in level.columns:
+        return level.withColumns({"mixed": F.col("estimate"), "own": F.lit(1.0)})
+    lead = F.col("longer") - F.col("estimate")
+    mixed = F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs(lead))) - math.log(2)
+    return level.withColumns({"mixed": mixed, "own": 1 / (1 + F.exp(F.least(lead, F.lit(700.0))))})
+
+
 def weigh_contexts(spelled: DataFrame) -> DataFrame:
     """Probability that the next bit is a one at every node (context, node) of the longest contexts.
 
     ``spelled`` holds each spelling with its count. A context that was never seen leaves the answer to the next shorter one.
     """
-    n = F.col("zeros") + F.col("ones")
-    estimate = log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(n + 1) - math.log(math.pi)
-    level = (bits(spelled, "count").groupBy("context", "node")
-             .agg(F.sum(F.expr("if(bit = 0, count, 0L)")).alias("zeros"), F.sum(F.expr("if(bit = 1, count, 0L)")).alias("ones"))
-             .withColumn("estimate", estimate).withColumns({"mixed": F.col("estimate"), "own": F.lit(1.0)}))
+    level = bits(spelled, "count").groupBy("context", "node").agg(
+        F.sum(F.expr("if(bit = 0, count, 0L)")).alias("zeros"), F.sum(F.expr("if(bit = 1, count, 0L)")).alias("ones"))
     levels = [stored(level, "contexts")]
     for depth in range(CONTEXT_BYTES - 1, -1, -1):
         shorter = F.col("context").bitwiseAND((1 << 8 * depth) - 1)
-        level = levels[-1].groupBy(shorter.alias("context"), "node").agg(
+        level = weighed(levels[-1]).groupBy(shorter.alias("context"), "node").agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("mixed").alias("longer"))
-        level = level.withColumn("estimate", estimate).withColumn("lead", F.col("longer") - F.col("estimate"))
-        # The logarithm of half the sum of both probabilities, and the share of the context's own in it.
-        mixed = (F.greatest("estimate", "longer") + F.log1p(F.exp(-F.abs("lead"))) - math.log(2))
-        levels.append(stored(level.withColumns({"mixed": mixed, "own": 1 / (1 + F.exp(F.least("lead", F.lit(700.0))))}).drop("longer", "lead"),
-                             "contexts"))
+        levels.append(stored(level, "contexts"))
 
     found = None
     for depth, level in enumerate(reversed(levels)):
-        level = level.select("context", "node", n.alias("n"), "own", ((F.col("ones") + 0.5) / (n + 1)).alias("one"))
+        level = weighed(level).select("context", "node", "zeros", "ones", "own")
         if found is None:
             level = level.withColumns({"sum": F.lit(0.0), "open": F.lit(1.0), "last": F.lit(0.5)})
         else:
-            level = level.withColumn("shorter", F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1))
-            level = level.join(found.withColumnRenamed("context", "shorter"), ["shorter", "node"])
-        seen = F.col("n") > 0
+            found = found.withColumnsRenamed({"context": "shorter", "node": "same_node"})
+            shorter = F.col("context").bitwiseAND((1 << 8 * (depth - 1)) - 1)
+            level = level.join(found, (shorter == F.col("shorter")) & (F.col("node") == F.col("same_node")))
+        n = F.col("zeros") + F.col("ones")
+        one = (F.col("ones") + 0.5) / (n + 1)
         found = level.select("context", "node",
-                             F.when(seen, F.col("sum") + F.col("open") * F.col("own") * F.col("one")).otherwise(F.col("sum")).alias("sum"),
-                             F.when(seen, F.col("open") * (1 - F.col("own"))).otherwise(F.col("open")).alias("open"),
-                             F.when(seen, F.col("one")).otherwise(F.col("last")).alias("last"))
+                             F.when(n > 0, F.col("sum") + F.col("open") * F.col("own") * one).otherwise(F.col("sum")).alias("sum"),
+                             F.when(n > 0, F.col("open") * (1 - F.col("own"))).otherwise(F.col("open")).alias("open"),
+                             F.when(n > 0, one).otherwise(F.col("last")).alias("last"))
     return found.select("context", "node", (F.col("sum") + F.col("open") * F.col("last")).alias("one"))
 
 
 def spelling_scores(spelled: DataFrame) -> DataFrame:
     """log10 probability of each spelling's last byte after the bytes before it: spelling, value."""
-    chosen = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return (bits(spelled, "spelling").join(weigh_contexts(spelled), ["context", "node"])
-            .groupBy("spelling").agg(F.sum(F.log10(chosen)).alias("value")))
+    # A context has at most 255 nodes.
+    contexts = weigh_contexts(spelled).groupBy("context").agg(F.map_from_entries(F.collect_list(F.struct("node", "one"))).alias("nodes"))
+    byte = "cast(spelling & 255 as int)"
+    value = f"""aggregate(sequence(0, 7), 0D, (sum, k) -> sum + log10(abs(
+        (1 - (shiftright({byte}, 7 - k) & 1)) - nodes[cast(shiftleft(1, k) | shiftright({byte}, 8 - k) as bigint)])))"""
+    spelled = spelled.selectExpr("spelling", "shiftright(spelling, 8) context")
+    return spelled.join(contexts, "context").selectExpr("spelling", f"{value} value")
 
 
 def score_corpus(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
