@@ -5,8 +5,8 @@ WITH snap AS (
             (location.continent IS NOT NULL)::INT + (location.country IS NOT NULL)::INT + (location.country_code IS NOT NULL)::INT
             + (autonomous_system.asn IS NOT NULL)::INT + (autonomous_system.name IS NOT NULL)::INT
             + (operating_system.vendor IS NOT NULL)::INT + (operating_system.product IS NOT NULL)::INT
-            + (operating_system.uniform_resource_identifier IS NOT NULL)::INT
-            + (ports_list IS NOT NULL)::INT + (services IS NOT NULL)::INT DESC) AS rn
+            + (operating_system.uniform_resource_identifier IS NOT NULL)::INT DESC,
+            (ports_list IS NOT NULL)::INT DESC, (services IS NOT NULL)::INT DESC) AS rn
         FROM hosts
         WHERE regexp_full_match(host_identifier.ipv4, '[0-9]{1,3}(\.[0-9]{1,3}){3}')
           AND list_bool_and(list_transform(string_split(host_identifier.ipv4, '.'),

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import ipv4, open_tables
-from hostlens.session import new_table
-from hostlens.sources.hosts import COMPLETENESS, TIEBREAK, completeness, latest_records, split_valid_addresses
-from hostlens.sources.sinks import materialize, settle
+from hostlens.sources.hosts import latest_records, snapshot, split_valid_addresses
+from hostlens.sources.sinks import settle, store_table
 
 SNAPSHOT_COLUMNS = ["ipv4", "asn", "country", "country_code", "continent", "last_updated_at",
                     "service_count", "port_count"]
@@ -41,35 +40,16 @@ def build_snapshot(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest_records(good), bad
 
 
-def write_snapshot(hosts: DataFrame, target: str, quarantine: str | None = None) -> DataFrame:
-    """Write the snapshot (all nested host fields) to the new table ``target``.
-
-    Malformed-address rows go to ``quarantine`` when given.  The written table is
-    returned, read back, so later steps start from storage rather than lineage.
-    """
-    snap, bad = build_snapshot(hosts)
-    if quarantine is not None:
-        materialize(bad, quarantine)
-    return materialize(snap, target)
-
-
 def load_host_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Read raw scan records, quarantine malformed addresses, write the snapshot table and
-    return its flat summary (one row per address)."""
-    t = open_tables(spark, tables_dir)
-    stored = write_snapshot(t.hosts, target or new_table(spark, "host_snapshot"),
-                            new_table(spark, "host_snapshot_quarantine"))
-    return snapshot_summary(stored)
+    """Read raw scan records, quarantine malformed addresses, write the snapshot table (all nested host fields) and
+    return its flat summary (one row per address).
 
-
-def write_baseline_sample(hosts: DataFrame, target: str, n: int = 10_000, seed: str | int = 0) -> DataFrame:
-    """Sample at most ``n`` snapshot hosts per country name and store them with ``row_num``.
-
-    ``hosts`` is a snapshot (one row per address).  NULL country is one stratum.
+    With a ``target``, a rerun replaces the table there.
     """
-    keyed = hosts.withColumn("_ipv4", ipv4())
-    sample = stratified_sample(keyed, ["location.country"], n, "_ipv4", seed).drop("_ipv4")
-    return materialize(sample, target)
+    t = open_tables(spark, tables_dir)
+    snap, bad = build_snapshot(t.hosts)
+    store_table(bad, "host_snapshot_quarantine", target and f"{target}/quarantine")
+    return snapshot_summary(store_table(snap, "host_snapshot", target))
 
 
 # Largest number of addresses broadcast to pick out the rows of rescanned addresses.
@@ -80,38 +60,25 @@ MAX_BROADCAST_SAMPLE = 5_000_000
 
 
 def sampled_records(hosts: DataFrame, n: int = 10_000, seed: str | int = 0) -> DataFrame:
-    """The snapshot records :func:`write_baseline_sample` would draw, with ``row_num``,
-    without moving full records through a shuffle.
-
-    Both windows (latest record per address, then the capped draw per country)
-    run on narrow keys: address, refresh time, country, and the completeness and
-    row hash that decide ties.  The full nested records of the drawn hosts are
-    then fetched from the scan rows by (address, refresh time, row hash), with
-    the drawn keys broadcast when their counted number is within
-    :data:`MAX_BROADCAST_SAMPLE`; exact repeats of a record collapse to one.
-    Only the drawn records (at most ``n`` per country) are shuffled whole.
+    """At most ``n`` snapshot records per country name, with ``row_num``. NULL country is one stratum.
+
+    Addresses are drawn on address, refresh time and place alone. The whole records are then fetched for the drawn
+    addresses only, which are broadcast when their counted number is within :data:`MAX_BROADCAST_SAMPLE`.
     """
-    good, _ = split_valid_addresses(hosts)
-    scored = good.select(*good.columns, completeness(good).alias(COMPLETENESS),
-                         F.xxhash64(*[F.col(c) for c in good.columns]).alias(TIEBREAK))
-    keys = latest_records(scored.select("host_identifier", "last_updated_at", "location", COMPLETENESS, TIEBREAK))
-    drawn = stratified_sample(keys.select(ipv4().alias("_ipv4"), F.col("location.country").alias("_country"),
-                                          "last_updated_at", TIEBREAK), ["_country"], n, "_ipv4", seed)
-    drawn = settle(drawn.select("_ipv4", F.col("last_updated_at").alias("_at"), TIEBREAK, "row_num"))
+    keys = snapshot(hosts, "location").select(ipv4().alias("_ipv4"), F.col("location.country").alias("_country"),
+                                              F.col("last_updated_at").alias("_at"))
+    drawn = settle(stratified_sample(keys, ["_country"], n, "_ipv4", seed).select("_ipv4", "_at", "row_num"))
     if drawn.count() <= MAX_BROADCAST_SAMPLE:
         drawn = F.broadcast(drawn)
-    # Join on address and time first; only the few candidate records are hashed.
-    candidates = (good.withColumn("_ipv4", ipv4()).withColumn("_at", F.col("last_updated_at"))
-                  .join(drawn, ["_ipv4", "_at"]))
-    records = candidates.where(F.xxhash64(*[F.col(c) for c in good.columns]) == F.col(TIEBREAK))
-    return records.dropDuplicates(["_ipv4"]).select(*good.columns, "row_num")
+    candidates = hosts.join(drawn, (ipv4() == F.col("_ipv4")) & (F.col("last_updated_at") == F.col("_at")))
+    return latest_records(candidates.select(*hosts.columns, "row_num"))
 
 
 def sample_baseline(spark: SparkSession, tables_dir: str, n: int = 10_000, seed: str | int = 0,
                     target: str | None = None) -> DataFrame:
     """Uniform sample of at most ``n`` snapshot hosts per country name, stored as the baseline table."""
     t = open_tables(spark, tables_dir)
-    stored = materialize(sampled_records(t.hosts, n, seed), target or new_table(spark, "baseline_sample"))
+    stored = store_table(sampled_records(t.hosts, n, seed), "baseline_sample", target)
     return stored.select(ipv4().alias("ipv4"), F.col("location.country").alias("country"),
                          F.col("autonomous_system.asn").alias("asn"), "row_num")
 
@@ -126,8 +93,7 @@ def side_of(cohort_asn: int) -> F.Column:
 def cohort_split_counts(spark: SparkSession, tables_dir: str, cohort_asn: int = DEFAULT_COHORT_ASN) -> DataFrame:
     """Snapshot hosts in the cohort, in other networks and with unknown network, with country counts."""
     t = open_tables(spark, tables_dir)
-    snap, _ = build_snapshot(t.hosts.select("host_identifier", "last_updated_at", "autonomous_system",
-                                            "location"))
+    snap = snapshot(t.hosts, "autonomous_system", "location")
     return (snap.groupBy(side_of(cohort_asn).alias("side"))
             .agg(F.count(F.lit(1)).alias("hosts"),
                  F.count_distinct(F.col("location.country")).alias("countries")))

@@ -21,9 +21,8 @@ from hostlens.operators.joins import attach_baseline, compare_cohorts
 from hostlens.operators.statistics import binomial_test
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import advisory_patterns, ipv4, open_tables, uri_matches
-from hostlens.session import new_table
 from hostlens.sources.hosts import cohort_flag, latest_records, snapshot, with_sides
-from hostlens.sources.sinks import materialize, settle
+from hostlens.sources.sinks import settle, store_table
 
 URI = "operating_system.uniform_resource_identifier"
 # Feed times are text like 2021-03-04T12:30Z; X reads the Z as UTC whatever the session zone.
@@ -74,13 +73,13 @@ def advisory_summary(advisories: DataFrame) -> DataFrame:
 def ingest_advisory_feeds(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load feed rows into one advisory table, one row per id, and return its flat summary.
 
-    Rows without an id are quarantined; the table keeps every nested field.
+    Rows without an id are quarantined; the table keeps every nested field. With a ``target``, a rerun replaces
+    the table there.
     """
     t = open_tables(spark, tables_dir)
     kept, bad = latest_advisories(t.advisories)
-    materialize(bad, new_table(spark, "advisories_quarantine"))
-    stored = materialize(kept, target or new_table(spark, "advisories"))
-    return advisory_summary(stored)
+    store_table(bad, "advisories_quarantine", target and f"{target}/quarantine")
+    return advisory_summary(store_table(kept, "advisories", target))
 
 
 def advisory_patterns_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,8 +141,7 @@ def host_cve_map(spark: SparkSession, tables_dir: str, target: str | None = None
     """Map each snapshot host to every advisory pattern matching its OS, stored as a table."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "operating_system")
-    return materialize(host_cve_map_from(hosts, t.advisories, t.hosts),
-                       target or new_table(spark, "host_cve_map"))
+    return store_table(host_cve_map_from(hosts, t.advisories, t.hosts), "host_cve_map", target)
 
 
 def uri_match_stats(hosts: DataFrame, advisories: DataFrame) -> DataFrame:

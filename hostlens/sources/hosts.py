@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,42 +24,47 @@ def split_valid_addresses(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return hosts.where(ok), hosts.where(~ok)
 
 
-COMPLETENESS = "_completeness"
-TIEBREAK = "_tiebreak"
+# What decides between different records of an address with the same refresh time: for each of these groups
+# of columns in turn, the number of non-NULL fields, then a hash of the values.
+TIE_COLUMNS = (("location", "autonomous_system", "operating_system"), ("ports_list",), ("services",))
+RECORD_ORDER = "_record_order"
 
 
-def completeness(df: DataFrame, skip: tuple[str, ...] = ("host_identifier", "last_updated_at")) -> Column:
+def completeness(df: DataFrame, columns: Sequence[str]) -> Column:
     """Number of non-NULL fields of a row: each field of a top-level struct, and each other column."""
-    parts = []
-    for field in df.schema.fields:
-        if field.name in skip or field.name == COMPLETENESS:
-            continue
-        if isinstance(field.dataType, StructType):
-            parts += [F.col(field.name)[sub.name].isNotNull().cast("int") for sub in field.dataType.fields]
-        else:
-            parts.append(F.col(field.name).isNotNull().cast("int"))
     total = F.lit(0)
-    for p in parts:
-        total = total + p
+    for name in columns:
+        kind = df.schema[name].dataType
+        fields = [F.col(name)[f.name] for f in kind.fields] if isinstance(kind, StructType) else [F.col(name)]
+        for field in fields:
+            total = total + field.isNotNull().cast("int")
     return total
 
 
-def latest_records(hosts: DataFrame, key: str = "host_identifier.ipv4",
+def record_order(df: DataFrame) -> Column:
+    """What ranks the rows of a key that are equally late: the greatest wins.
+
+    Host records are compared by TIE_COLUMNS. A later group only matters when all values of the earlier
+    ones are equal, so jobs that read fewer groups still keep the same record as the others.
+    Rows of other tables are compared by all their columns.
+    """
+    groups = [g for g in TIE_COLUMNS if all(c in df.columns for c in g)] or [tuple(df.columns)]
+    return F.struct(*[part for i, group in enumerate(groups)
+                      for part in (completeness(df, group).alias(f"complete_{i}"), F.xxhash64(*group).alias(f"hash_{i}"))])
+
+
+def latest_records(rows: DataFrame, key: str | Sequence[str] = "host_identifier.ipv4",
                    order: str = "last_updated_at") -> DataFrame:
-    """Keep one row per address: the one with the latest ``last_updated_at``.
-
-    Exact repeats collapse.  Among different rows tied on the latest time the
-    most complete one (most non-NULL fields, see :func:`completeness`, or the
-    ``_completeness`` column when the rows carry one) wins, and a hash of the row
-    settles the rest, so the same projection always keeps the same row.  ``row_number() <= 1`` lets Spark trim each partition to one row
-    per address before the shuffle (a partial WindowGroupLimit), so a heavily
-    repeated address costs no more than a single row downstream.  Project the
-    columns a job needs before calling this: the window then reads only those.
+    """Keep one row per key: the latest by ``order``, and among those the first by :func:`record_order`
+    (or by the RECORD_ORDER column, when the rows carry one).
+
+    Exact repeats collapse.  ``row_number() <= 1`` lets Spark trim each partition to one row per key before the
+    shuffle (a partial WindowGroupLimit), so a heavily repeated address costs no more than a single row downstream.
+    Project the columns a job needs before calling this: the window then reads only those.
     """
-    tiebreak = F.col(TIEBREAK) if TIEBREAK in hosts.columns else F.xxhash64(*[F.col(c) for c in hosts.columns])
-    complete = F.col(COMPLETENESS) if COMPLETENESS in hosts.columns else completeness(hosts)
-    w = Window.partitionBy(F.col(key)).orderBy(F.col(order).desc(), complete.desc(), tiebreak.desc())
-    return (hosts.withColumn("_latest_rank", F.row_number().over(w))
+    tie = F.col(RECORD_ORDER) if RECORD_ORDER in rows.columns else record_order(rows)
+    w = Window.partitionBy(*([key] if isinstance(key, str) else key)).orderBy(F.col(order).desc(), tie.desc())
+    return (rows.withColumn("_latest_rank", F.row_number().over(w))
             .where(F.col("_latest_rank") == 1).drop("_latest_rank"))
 
 
@@ -72,23 +79,15 @@ def snapshot(hosts: DataFrame, *columns: str, derive: dict[str, Column] | None =
     measures are computed before the per-address shuffle and only they, the
     ``carry`` columns, address and refresh time travel through it: a job that
     needs counts over the nested services then never shuffles the services
-    themselves.  The record is still chosen on the full ``columns`` projection
-    (its completeness and row hash are scored first), so the same record wins
-    as without ``derive``.
+    themselves.  The record of an address is the same one in every case (see :func:`record_order`).
     """
-    keep = ["host_identifier", "last_updated_at"]
-    if columns:
-        keep += [c for c in columns if c not in keep]
-        hosts = hosts.select(*keep)
-    good, _ = split_valid_addresses(hosts)
-    if derive is None:
-        return latest_records(good)
-    scored = good.select(*good.columns,
-                         completeness(good).alias(COMPLETENESS),
-                         F.xxhash64(*[F.col(c) for c in good.columns]).alias(TIEBREAK))
-    narrow = scored.select("host_identifier", "last_updated_at", *carry, COMPLETENESS, TIEBREAK,
-                           *[expr.alias(name) for name, expr in derive.items()])
-    return latest_records(narrow).drop(COMPLETENESS, TIEBREAK)
+    keep = ["host_identifier", "last_updated_at", *(columns or [c for c in hosts.columns])]
+    last = max((i for i, group in enumerate(TIE_COLUMNS) for c in group if c in keep), default=-1)
+    read = list(dict.fromkeys([*keep, *[c for group in TIE_COLUMNS[:last + 1] for c in group]]))
+    good, _ = split_valid_addresses(hosts.select(*read))
+    out = dict.fromkeys(keep if derive is None else ["host_identifier", "last_updated_at", *carry])
+    measures = [expr.alias(name) for name, expr in (derive or {}).items()]
+    return latest_records(good.select(*out, *measures, record_order(good).alias(RECORD_ORDER))).drop(RECORD_ORDER)
 
 
 def cohort_flag(cohort_asn: int) -> Column:

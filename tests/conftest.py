@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -7,11 +6,6 @@ from pyspark.sql import SparkSession
 from hostlens.session import JOB_CONF
 
 
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables, under $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (SparkSession.builder.master("local[*]").appName("hostlens-tests")

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ("hosts", "advisories", "countries", "port_registry", "wealth", "rurality", "region_shapes")
+TABLES = ("hosts", "advisories", "countries", "port_registry", "wealth", "rurality", "region_shapes",
+          "advisory_scores")
+
+
+def data_dir(scale: str) -> str:
+    """Folder of one scale of the test tables, under $TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -2,9 +2,8 @@
 
 import pytest
 
-from conftest import data_dir
 from hostlens.plans import covariates, exposure, ports, protocols, reference_sql, report, snapshot, vulnerabilities
-from sqlcheck import diff, duck, rows_of_duck, rows_of_spark
+from sqlcheck import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
 MODULES = (snapshot, vulnerabilities, exposure, ports, protocols, covariates, report)
 SQL = reference_sql()

@@ -6,9 +6,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from conftest import data_dir
 from hostlens.plans import exposure, protocols, snapshot
-from sqlcheck import duck, rows_of_spark
+from sqlcheck import data_dir, duck, rows_of_spark
 
 
 def fisher_right(x1, n1, x2, n2):

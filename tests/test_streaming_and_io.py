@@ -3,21 +3,22 @@
 import json
 import os
 import tempfile
+from collections import Counter
+from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from hostlens.plans.protocols import insecure_service_rates
 from hostlens.plans.snapshot import build_snapshot, load_host_snapshot, snapshot_summary
-from hostlens.plans.vulnerabilities import host_cve_map_from
+from hostlens.plans.vulnerabilities import cve_prevalence_from, host_cve_map_from
 from hostlens.sources.catalog import Tables
 from hostlens.sources.exports import read_csv_export, read_json_export
 from hostlens.sources.hosts import snapshot
 from hostlens.sources.sinks import export_table
+from hostlens.sources.tables import BUCKET, KeyedTable, VersionedTable
 from hostlens.streaming.upserts import (CveMapStore, stream_host_snapshot_upsert, stream_insecure_counts, stream_of,
                                         stream_snapshot)
-from sqlcheck import rows_of_spark
+from sqlcheck import data_dir, rows_of_spark
 
 
 def test_stream_snapshot_survives_restart(spark):
@@ -28,11 +29,48 @@ def test_stream_snapshot_survives_restart(spark):
     hosts.where(part == 0).repartition(3).write.parquet(source)
     stream_snapshot(stream_of(spark, source), root)
     hosts.where(part == 1).write.mode("append").parquet(source)  # arrives after a stop
-    snap, bad = stream_snapshot(stream_of(spark, source), root)
+    table = stream_snapshot(stream_of(spark, source), root)
     want, want_bad = build_snapshot(hosts)
-    assert rows_of_spark(snapshot_summary(snap)) == rows_of_spark(snapshot_summary(want))
-    assert bad.count() == want_bad.count()
-    assert spark.read.parquet(f"{root}/records").count() == hosts.count()
+    assert rows_of_spark(table.read()) == rows_of_spark(want)
+    assert table.read_rejected().count() == want_bad.count()
+    assert len(table.log.entries()) == 2
+
+
+def test_a_batch_rewrites_only_its_buckets_and_counts_once(spark):
+    def rows(*ips, day=1, country="x"):
+        return spark.createDataFrame([(ip, datetime(2025, 1, day), country) for ip in ips], schema)
+
+    schema = "ip string, last_updated_at timestamp, country string"
+    root = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, root, schema, "ip", 8, lambda r: r.groupBy(BUCKET, "country").count(), "country string, count long")
+    assert table.read().count() == table.read_derived().count() == 0
+    table.merge(rows(*"abcdefgh"), "1", rows("bad"))
+    table.merge(rows("a", day=2, country="y"), "2")
+    table.merge(rows("a", day=3), "2")                   # applied before
+    table.merge(rows("a", "b", country="old"), "3")      # not later than what is stored, and smaller or larger among ties
+    table = KeyedTable(spark, root, schema, "ip", 99, table.derive, table.derived_schema)
+    assert table.buckets == 8 and len(table.log.entries()[1].touched) == 1
+    found = {r.ip: r.country for r in table.read().collect()}
+    assert len(found) == 8 and found["a"] == "y"
+    assert Counter(found.values()) == Counter({r[0]: r[1] for r in table.read_derived().groupBy("country").sum("count").collect()})
+    assert [r.ip for r in table.read_rejected().collect()] == ["bad"]
+
+
+def test_versions_replace_each_other_and_stay_readable(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versions-"))
+    first = table.publish(spark.range(3), "one")
+    table.publish(spark.range(5), "two")
+    table.publish(spark.range(4), "one")
+    assert (first.count(), table.read("one").count(), table.read("two").count(), table.read().count()) == (3, 4, 5, 4)
+    assert list(table.folders()) == ["one", "two"] and table.read_all("id long").count() == 9
+    assert not [f for f in os.listdir(table.root) if f.startswith("part")]
+
+
+def test_jobs_replace_their_tables(spark):
+    target = tempfile.mkdtemp(prefix="snapshot-")
+    for scale in ("odd", "sf0.001"):
+        found = load_host_snapshot(spark, data_dir(scale), target)
+    assert VersionedTable(spark, target).read().count() == found.count() == load_host_snapshot(spark, data_dir("sf0.001")).count()
 
 
 def test_stream_jobs_read_tables_of_part_files(spark):
@@ -57,27 +95,34 @@ def test_incremental_map_equals_full_map(spark):
     part = F.pmod(F.xxhash64("last_updated_at"), F.lit(2))
     store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 0), 0)
     store.apply_hosts(t.hosts.where(part == 0), 0)
-    # A batch that stopped after its rows were stored, before they were matched, and is applied again.
-    store._match = lambda uris, patterns: None
     store.apply_hosts(t.hosts.where(part == 1), 1)
+    # A batch that stopped after its patterns were stored, before the map was renewed, and is applied again.
+    store.hosts.merge = lambda *_: None
     store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 1)
     store = CveMapStore(spark, root)
     store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 1)
-    store.apply_hosts(t.hosts.where(part == 1), 1)
+    store.apply_advisories(t.advisories.where(F.col("feed_year") % 2 == 1), 1)
     full = rows_of_spark(host_cve_map_from(snapshot(t.hosts, "operating_system"), t.advisories))
     assert rows_of_spark(store.current()) == full
     store.apply_hosts(t.hosts, 2)  # every record again: nothing changes
     assert rows_of_spark(store.current()) == full
 
 
-def test_unreadable_store_is_an_error_and_keeps_its_rows(spark):
-    root = tempfile.mkdtemp(prefix="cve-store-")
-    CveMapStore(spark, root)
-    with open(f"{root}/patterns/part-bad.parquet", "w") as f:
-        f.write("deliberately broken file made up for this test")
-    with pytest.raises(Exception):
-        CveMapStore(spark, root).apply_hosts(Tables(spark, data_dir("odd")).hosts, 0)
-    assert CveMapStore(spark, root).table("hosts").count() > 0
+def test_tied_records_give_one_host_everywhere(spark):
+    # Made-up records of one address with the same time: each job must keep the same one, whatever it reads.
+    t = Tables(spark, data_dir("sf0.001"))
+    uri = host_cve_map_from(snapshot(t.hosts, "operating_system"), t.advisories).first().host_ip
+    host = t.hosts.where(F.col("host_identifier.ipv4") == uri).limit(1)
+    other = host.withColumn("operating_system", F.lit(None).cast(host.schema["operating_system"].dataType)).withColumn(
+        "location", F.col("location").withField("country", F.lit("Elsewhere")))
+    bare = host.withColumn("location", F.col("location").withField("continent", F.lit(None).cast("string")))
+    tied = host.unionByName(other).unionByName(bare).unionByName(host.withColumn("services", F.lit(None).cast(host.schema["services"].dataType)))
+    whole = build_snapshot(tied)[0].first()
+    for columns in (["location"], ["operating_system"], ["ports_list"], ["services"], ["location", "services"]):
+        assert snapshot(tied, *columns).select(*columns).first() == tuple(whole[c] for c in columns)
+    matched = host_cve_map_from(snapshot(tied, "operating_system"), t.advisories).count() > 0
+    prevalence = cve_prevalence_from(snapshot(tied, "location", "autonomous_system", "operating_system"), t.advisories)
+    assert all((r.hosts_with_cve > 0) == matched for r in prevalence.collect())
 
 
 def test_stored_tables_keep_apart(spark):
