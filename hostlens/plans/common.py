@@ -33,18 +33,31 @@ def host_snapshot(t: Tables, *columns: str) -> DataFrame:
     return snapshot(t.hosts, *columns)
 
 
+def _listed_patterns(advisories: DataFrame) -> DataFrame:
+    """cve_id, the 1-based places and the entry ``m`` of each pattern in the top-level nodes (children ignored)."""
+    nodes = advisories.select(F.col("cve.CVE_data_meta.ID").alias("cve_id"),
+                              F.posexplode("configurations.nodes").alias("node_pos", "node"))
+    matches = nodes.select("cve_id", (F.col("node_pos") + 1).cast("bigint").alias("node_index"),
+                           F.posexplode("node.cpe_match").alias("match_pos", "m"))
+    return matches.withColumn("match_index", (F.col("match_pos") + 1).cast("bigint"))
+
+
 def advisory_patterns(advisories: DataFrame) -> DataFrame:
     """One row per pattern listed in the top-level nodes of each advisory row (children ignored).
 
     Columns: cve_id, node_index and match_index (1-based), cpe (may be NULL), vulnerable.
     Repeated rows and repeated patterns are kept.
     """
-    nodes = advisories.select(F.col("cve.CVE_data_meta.ID").alias("cve_id"),
-                              F.posexplode("configurations.nodes").alias("node_pos", "node"))
-    matches = nodes.select("cve_id", (F.col("node_pos") + 1).cast("bigint").alias("node_index"),
-                           F.posexplode("node.cpe_match").alias("match_pos", "m"))
-    return matches.select("cve_id", "node_index", (F.col("match_pos") + 1).cast("bigint").alias("match_index"),
-                          F.col("m.cpe23Uri").alias("cpe"), F.col("m.vulnerable").alias("vulnerable"))
+    return _listed_patterns(advisories).select("cve_id", "node_index", "match_index", F.col("m.cpe23Uri").alias("cpe"),
+                                               F.col("m.vulnerable").alias("vulnerable"))
+
+
+def pattern_entries(advisories: DataFrame) -> DataFrame:
+    """Like :func:`advisory_patterns`, with the conditions that an entry sets: cve_id, cpe, vulnerable, from_version
+    and before_version."""
+    return _listed_patterns(advisories).select(
+        "cve_id", F.col("m.cpe23Uri").alias("cpe"), F.col("m.vulnerable").alias("vulnerable"),
+        F.col("m.versionStartIncluding").alias("from_version"), F.col("m.versionEndExcluding").alias("before_version"))
 
 
 def valid_patterns(advisories: DataFrame) -> DataFrame:

@@ -36,18 +36,6 @@ def feed_time(col: Column) -> Column:
 
 # ---- advisory table ----------------------------------------------------------------------
 
-def read_feed_documents(spark: SparkSession, path: str, year_from_name: str = r"(\d{4})") -> DataFrame:
-    """Turn yearly feed documents (one JSON object with a ``CVE_Items`` array each) into advisory rows.
-
-    ``feed_year`` is taken from the file name.  Each document is parsed by one
-    task, and rows are spread by the next shuffle.
-    """
-    from hostlens.sources.schemas import FEED_DOCUMENT
-    docs = spark.read.schema(FEED_DOCUMENT).option("multiLine", True).json(path)
-    year = F.regexp_extract(F.input_file_name(), year_from_name + r"[^/]*$", 1).try_cast("bigint")
-    return docs.select(F.inline("CVE_Items"), year.alias("feed_year"))
-
-
 def latest_advisories(advisories: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(kept, quarantine)``: one row per vulnerability id (latest modification), and id-less rows."""
     cve_id = F.col("cve.CVE_data_meta.ID")

@@ -20,7 +20,7 @@ def scan_table(spark: SparkSession, path: str, schema=None, fmt: str = "parquet"
 class Tables:
     """Lazy handles on ``<root>/<name>.parquet`` for every input table.
 
-    ``Tables(spark, "/data/scan-2025-03")`` gives ``.hosts``, ``.advisories``,
+    ``Tables(spark, "/data/scan-2025-03")`` gives ``.hosts``, ``.advisories``, ``.advisory_scores``,
     ``.countries``, ``.port_registry``, ``.wealth``, ``.rurality`` and
     ``.region_shapes``.  Nothing is read until an action runs.
     """
@@ -44,6 +44,10 @@ class Tables:
     def advisories(self) -> DataFrame:
         return self.table("advisories")
 
+    @cached_property
+    def advisory_scores(self) -> DataFrame:
+        return self.table("advisory_scores")
+
     @cached_property
     def countries(self) -> DataFrame:
         return self.table("countries")

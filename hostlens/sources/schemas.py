@@ -69,6 +69,8 @@ FEED_DOCUMENT = _struct(
                                       if f.name != "feed_year"]), True)),
 )
 
+ADVISORY_SCORES = _struct(("cve_id", StringType()), ("assessor", StringType()), ("base_score", DoubleType()))
+
 COUNTRIES = _struct(("country_code", StringType()), ("country_name", StringType()),
                     ("continent", StringType()))
 
@@ -87,6 +89,7 @@ REGION_SHAPES = _struct(("shape_id", LongType()), ("iso_a2_eh", StringType()), (
 TABLE_SCHEMAS = {
     "hosts": HOST,
     "advisories": ADVISORY,
+    "advisory_scores": ADVISORY_SCORES,
     "countries": COUNTRIES,
     "port_registry": PORT_REGISTRY,
     "wealth": WEALTH,

@@ -2,10 +2,12 @@
 
 import pytest
 
-from hostlens.plans import covariates, exposure, ports, protocols, reference_sql, report, snapshot, vulnerabilities
+from hostlens.plans import (comparisons, covariates, exposure, findings, ports, protocols, reference_sql, report,
+                            snapshot, vulnerabilities)
 from sqlcheck import data_dir, diff, duck, rows_of_duck, rows_of_spark
 
-MODULES = (snapshot, vulnerabilities, exposure, ports, protocols, covariates, report)
+MODULES = (snapshot, vulnerabilities, exposure, ports, protocols, covariates, report, findings,
+           comparisons)
 SQL = reference_sql()
 
 
