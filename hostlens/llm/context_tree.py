@@ -26,7 +26,7 @@ from hostlens.llm.storage import read_table, stored
 from hostlens.llm.textbytes import text_chunks
 
 CONTEXT_BYTES = 4        # with the byte that follows, they fit into a long
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 END = "\n"               # the word that ends a document; no other word holds white space
 BLOCKS = ("block long, row int, doc_id long, held_out boolean, n_bytes long, words binary, "
           "number int, word string, spelling long, count long")
@@ -77,6 +77,15 @@ class Spelling:
         self.at_joins, self.join_of = np.concatenate(at_joins), np.concatenate(join_of)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as bytes, all lowest bytes first, so that the mostly empty higher ones compress well."""
+    return numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
 def read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Turn documents into rows of numbered words, and add each block's distinct words and spellings with their
     counts in the documents to learn from."""
@@ -100,7 +109,7 @@ def read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
             ends = np.cumsum(np.bincount(owner, minlength=docs))
             tokens = np.insert(words.indices.to_numpy().astype(np.int32), ends, len(distinct) - 1)
             ends = ends + np.arange(1, docs + 1)
-            packed = pa.Array.from_buffers(pa.binary(), docs, [None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(tokens)])
+            packed = [pack(tokens[start:stop]) for start, stop in zip(np.append(0, ends), ends)]
             held_out = part.column("held_out")
             yield rows(block=np.full(docs, block), row=np.arange(docs), doc_id=part.column("doc_id"), held_out=held_out, n_bytes=np.diff(offsets), words=packed)
 
@@ -201,27 +210,28 @@ def score_corpus(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYT
     An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blocks = stored(texts.mapInArrow(lambda batches: read_blocks(batches, block_bytes), BLOCKS), "word-blocks")
+    blocks = stored(texts.mapInArrow(lambda batches: read_blocks(batches, block_bytes), BLOCKS), "word-blocks", "zstd")
     words = blocks.where("word is not null").select("block", "number", "word", "count")
     vocabulary = stored(words.groupBy("word").agg(F.sum("count").alias("known")), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
 
     spelled = blocks.where("spelling is not null").select("block", "spelling", "count")
     scores = spelling_scores(stored(spelled.groupBy("spelling").agg(F.sum("count").alias("count")), "spellings"))
-    facts = (words.join(vocabulary, "word").selectExpr("block", "number", "word", "known", "null spelling", "null value")
-             .unionByName(spelled.join(scores, "spelling").selectExpr("block", "null number", "null word", "null known", "spelling", "value")))
+    # What a block asked for: the count of each word by its number, and the score of each spelling.
+    facts = (words.join(vocabulary, "word").selectExpr("block", "cast(number as bigint) key", "cast(known as double) value", "word")
+             .unionByName(spelled.join(scores, "spelling").selectExpr("block", "spelling key", "value", "null word")))
 
     def score(docs: pa.Table, facts: pa.Table) -> pa.Table:
         docs = docs.sort_by("row")
-        known = facts.filter(pc.is_valid(facts["word"])).sort_by("number")
-        letters = facts.filter(pc.is_valid(facts["spelling"])).sort_by("spelling")
-        tokens = np.frombuffer(b"".join(docs["words"].to_pylist()), np.int32)
+        known = facts.filter(pc.is_valid(facts["word"])).sort_by("key")
+        letters = facts.filter(pc.is_null(facts["word"])).sort_by("key")
+        tokens = np.concatenate([unpack(packed) for packed in docs["words"].to_pylist()])
         sizes = np.asarray(pc.binary_length(docs["words"])).astype(np.int64) // 4
         spelled = Spelling(known["word"].combine_chunks(), tokens)
-        keys, values = np.asarray(letters["spelling"]), np.asarray(letters["value"])
+        keys, values = np.asarray(letters["key"]), np.asarray(letters["value"])
         in_words = np.bincount(spelled.word_of, values[np.searchsorted(keys, spelled.in_words)], len(known))
         at_joins = np.bincount(spelled.join_of, values[np.searchsorted(keys, spelled.at_joins)])
-        known = np.asarray(known["known"])
+        known = np.asarray(known["value"])
         by_count = np.log10(known + 1) - math.log10(total + distinct + 1)
 
         def summed(of_token: np.ndarray) -> np.ndarray:

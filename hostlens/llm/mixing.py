@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hostlens.llm.storage import read_table, stored
 
 LEVELS = ("domain", "lang", "source")
-# Target weights by level. Siblings share in proportion; a value not listed weighs 1.
+# Target weights by level. Siblings share in proportion; a value not listed weighs 1, and one with weight 0 gets nothing.
 WEIGHTS = {
     "domain": {"note": 1.0, "article": 3.0, "long read": 2.0},
     "lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0},
@@ -28,15 +28,21 @@ def form_of_writing(tokens: Column) -> Column:
     return F.when(tokens < 100, "note").when(tokens < 1000, "article").otherwise("long read")
 
 
+def weight_of(level: str, weights: dict) -> Column:
+    """The target weight of a row's value at a level."""
+    if not weights:
+        return F.lit(1.0)
+    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, F.col(level)), F.lit(1.0))
+
+
 def split_budget(children: DataFrame, parents: DataFrame, keys: list[str], level: str, weights: dict) -> DataFrame:
     """Split each parent's ``share`` among its children by weight, none above its ``supply``.
 
     Children are taken in the order in which a rising common rate (tokens per unit of weight) would
     exhaust them; the first that is not exhausted sets the rate for it and all after it.
     """
-    known = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else None
-    weight = F.coalesce(F.try_element_at(known, F.col(level)), F.lit(1.0)) if weights else F.lit(1.0)
-    rows = children.withColumn("weight", weight)
+    rows = children.withColumn("weight", weight_of(level, weights))
     rows = rows.join(parents.select(*keys, "share"), keys)
     siblings = Window.partitionBy(*keys)
     order = siblings.orderBy(F.col("supply") / F.col("weight"), level)
@@ -51,7 +57,9 @@ def split_budget(children: DataFrame, parents: DataFrame, keys: list[str], level
 
 
 def leaf_shares(leaves: DataFrame, budget: Column, weights: dict, max_epochs: int) -> DataFrame:
-    """Tokens that each leaf should give: the LEVELS, tokens and share."""
+    """Tokens that each leaf should give: the LEVELS, tokens and share. Leaves below a weight of 0 are left out."""
+    for level in LEVELS:
+        leaves = leaves.where(weight_of(level, weights.get(level, {})) > 0)
     supply = leaves.withColumns({"supply": F.col("tokens") * max_epochs, "root": F.lit(0)})
     parents = supply.groupBy("root").agg(F.least(budget, F.sum("supply")).cast("double").alias("share"))
     for depth, level in enumerate(LEVELS):

@@ -59,6 +59,18 @@ def test_mix_reaches_weights_and_moves_shortages(documents):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_a_weight_of_zero_leaves_a_branch_out(documents):
+    docs = documents(["word " * 10] * 40)
+    total = 40 * 10
+    for weights in ({"source": {"s0": 0.0}}, {"source": {"s0": 0.0}, "lang": {"": 0.0}}):
+        rows = mix_sources(docs, budget_fraction=0.4, weights=weights, max_epochs=1).collect()
+        assert {r.source for r in rows} == {"s1"} and ("" in {r.lang for r in rows}) == ("lang" not in weights)
+        # The others make up for it, as far as they can.
+        supply = total / 2 if "lang" not in weights else total / 2 * 4 / 5
+        assert min(0.4 * total, supply) <= sum(r.n_tokens for r in rows) <= min(0.4 * total + 20, supply)
+    assert mix_sources(docs, weights={"domain": {"note": 0.0}}).count() == 0
+
+
 def test_classifiers_on_unseen_documents(spark, documents):
     rng = random.Random(3)
     texts, labels = [None, ""], []
