@@ -26,7 +26,7 @@ from hostlens.llm.storage import read_table, stored
 from hostlens.llm.textbytes import text_chunks
 
 CONTEXT_BYTES = 4        # with the byte that follows, they fit into a long
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 10 << 20
 END = "\n"               # the word that ends a document; no other word holds white space
 BLOCKS = ("block long, row int, doc_id long, held_out boolean, n_bytes long, words binary, "
           "number int, word string, spelling long, count long")
@@ -66,7 +66,7 @@ class Spelling:
         tails, tail_of = np.unique(tail, return_inverse=True)
         before = np.concatenate(([len(words) - 1], tokens[:-1]))
         joins, self.join_of_token = np.unique(tail_of[before] * len(heads) + head_of[tokens], return_inverse=True)
-        context, rest, open_joins = tails[joins // len(heads)], heads[joins % len(heads)], np.arange(len(joins))
+        context, rest, open_joins = tails[joins // len(heads)], heads[joins % len(heads)], np.arange(len(joins), dtype=np.int32)
         at_joins, join_of = [], []
         for _ in range(CONTEXT_BYTES):
             context = (context << 8 | rest & 255) & ((1 << 8 * (CONTEXT_BYTES + 1)) - 1)
@@ -113,15 +113,21 @@ def read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator
             held_out = part.column("held_out")
             yield rows(block=np.full(docs, block), row=np.arange(docs), doc_id=part.column("doc_id"), held_out=held_out, n_bytes=np.diff(offsets), words=packed)
 
+            del texts, split, words, owner, filled, packed  # the next steps need the memory
             learn = np.repeat(~held_out.to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
             counts = np.bincount(tokens, learn, len(distinct))
             yield rows(block=np.full(len(counts), block), number=np.arange(len(counts)), word=distinct, count=counts.astype(np.int64))
 
             spelled = Spelling(distinct, tokens)
-            found, which = np.unique(np.concatenate((spelled.in_words, spelled.at_joins)), return_inverse=True)
-            joined = np.bincount(spelled.join_of_token, learn)
-            counts = np.bincount(which, np.concatenate((counts[spelled.word_of], joined[spelled.join_of])), len(found))
-            yield rows(block=np.full(len(found), block), spelling=found, count=counts.astype(np.int64))
+            joined = np.bincount(spelled.join_of_token, learn).astype(np.int32)
+            counts = np.concatenate((counts.astype(np.int32)[spelled.word_of], joined[spelled.join_of]))
+            found = np.concatenate((spelled.in_words, spelled.at_joins))
+            del spelled, joined
+            order = np.argsort(found)
+            found, counts = found[order], counts[order]
+            del order
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+            yield rows(block=np.full(len(first), block), spelling=found[first], count=np.add.reduceat(counts, first, dtype=np.int64))
             block += 1
 
 
