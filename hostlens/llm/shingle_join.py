@@ -10,7 +10,9 @@ Documents that meet are not compared pair by pair. Each is compared exactly with
 group, the one that meets most others: among edited copies that is the original or close to it. Two
 documents that may be linked, but are not both linked to the first, must share some of the shingles by
 which they differ from it, so they meet again in a smaller group under such a shingle, until no group
-is left. The links found this way connect all that similar pairs connect.
+is left. Small groups are settled at once. Sketches, far smaller than the texts, first show which of
+their sets cannot be similar; only the texts of the others travel. The links found this way connect
+all that similar pairs connect.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SKETCH_SHIFT = np.uint64(43)  # leaves 2 million places
 FEW = 256  # sets that one task compares with each other
+SKETCHES_A_TASK = 20_000
 BAND_GROWTH = 1.25
 CHANCE_COST = 50.0  # cost, in index entries, of a segment so small that unrelated documents share it
 
@@ -177,6 +180,40 @@ def common_shingles(sets: DataFrame, words: int) -> np.ndarray:
     return table
 
 
+def sketch(prints: np.ndarray) -> bytes:
+    """How many shingles of a set lie in each of equal ranges of fingerprints; a range holds 2 to 4 on average.
+
+    Two sets differ by at least as many shingles as their counts do.
+    """
+    bits = max(4, len(prints).bit_length() - 2)
+    counts = np.bincount((prints >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def link_close(keys: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets of a small group which may be similar by their sketches. ``sizes`` ascend."""
+    lengths = np.array([len(x) for x in sketches])
+    last = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    joined, links = np.arange(len(keys)), []
+    for length in np.unique(lengths):
+        low, high = np.searchsorted(lengths, length), np.searchsorted(lengths, length, "right")
+        if last[high - 1] - low < 2:
+            continue
+        # Larger sets have finer sketches, which are summed up to the same ranges.
+        table = np.stack([np.frombuffer(x, np.uint8).reshape(length, -1).sum(1, dtype=np.int32) for x in sketches[low:last[high - 1]]])
+        for at in range(low, high):
+            apart = np.abs(table[at + 1 - low:last[at] - low] - table[at - low]).sum(1)
+            for other in (np.flatnonzero(apart <= most_apart(sizes[at] + sizes[at + 1:last[at]], percent)) + at + 1).tolist():
+                if joined[other] != joined[at]:
+                    joined[joined == joined[other]] = joined[at]
+                    links.append((keys[at], keys[other]))
+    return links
+
+
+def link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
 def link_few(group: pa.Table, words: int, percent: int) -> pa.Table:
     """Links that connect all similar sets of a small group, each compared with all after it."""
     keys = group["key"].to_pylist()
@@ -194,14 +231,15 @@ def link_few(group: pa.Table, words: int, percent: int) -> pa.Table:
             if joined[other] != joined[at]:
                 joined[joined == joined[other]] = joined[at]
                 links.append((keys[at], keys[other]))
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return link_table(links)
 
 
 def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all similar sets among those that meet in ``entries``.
 
     ``entries`` has the columns entry, key, rank and far, where a higher rank comes first in a group;
-    ``sets`` has the columns key and text: texts take less room than their fingerprints, so tasks make those anew.
+    ``sets`` has the columns key, text, size and sketch: texts take less room than their fingerprints, so tasks make
+    those anew.
     """
     common = None
 
@@ -220,7 +258,14 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
     def settle(group: pa.Table) -> pa.Table:
         return link_few(group, words, percent)
 
-    links = None
+    def sift(groups: pa.Table) -> pa.Table:
+        groups = groups.sort_by([("first", "ascending"), ("size", "ascending")])
+        first, keys, sizes = (groups[name].to_numpy() for name in ("first", "key", "size"))
+        cuts = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist(), len(first)]
+        sketches = groups["sketch"].to_pylist()
+        return link_table([link for a, b in zip(cuts, cuts[1:]) for link in link_close(keys[a:b], sizes[a:b], sketches[a:b], percent)])
+
+    texts, links = sets.select("key", "text"), None
     while True:
         # Groups of one set have nothing to compare, and where all are linked to a common first all is said.
         place = F.struct("rank", "key")
@@ -229,24 +274,29 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
                        .where("key <> first").select("key", "rank", "first").distinct(), "pairs")
         if pairs.isEmpty():
             return links if links is not None else pairs.selectExpr("key a", "first b")
-        # Sets that meet directly or through others form a family; a small one settles in one task, each set sent once.
-        families = stored(connected(pairs.selectExpr("key a", "first b")), "families")
-        small = families.groupBy("component").agg(F.count("*").alias("size")).where(F.col("size") <= FEW).select("component")
-        small = stored(families.join(small, "component").selectExpr("component", "node key"), "small-families")
-        settled = stored(small.join(sets, "key").groupBy("component").applyInArrow(settle, "a long, b long"), "links")
-        links = settled if links is None else links.unionByName(settled)
-        pairs = stored(pairs.join(small.select("key"), "key", "left_anti"), "pairs")
-        # In a large family, a first with few others settles with them in one task; the others of a large group meet again.
+        # A first with few others settles with them at once; the others of a large group meet again.
         sizes = stored(pairs.groupBy("first").agg(F.count("*").alias("others")), "group-sizes")
         few = sizes.where(F.col("others") <= FEW).select("first")
-        members = pairs.join(few, "first").select("first", "key").unionByName(few.select("first", F.col("first").alias("key")))
-        settled = stored(members.join(sets, "key").groupBy("first").applyInArrow(settle, "a long, b long"), "links")
-        links = links.unionByName(settled)
+        members = stored(pairs.join(few, "first").select("first", "key").unionByName(few.select("first", F.col("first").alias("key"))), "members")
+        part = F.pmod(F.xxhash64("first"), F.lit(members.count() // SKETCHES_A_TASK + 1))
+        close = stored(members.join(sets.select("key", "size", "sketch"), "key").groupBy(part.alias("part"))
+                       .applyInArrow(sift, "a long, b long"), "close-sets")
+        # Sets that may be similar, directly or through others, form a family; a small one needs one task and each text once.
+        families = stored(connected(close), "families")
+        family_sizes = families.groupBy("component").agg(F.count("*").alias("size"))
+        small = families.join(family_sizes.where(F.col("size") <= FEW), "component").select("component", F.col("node").alias("key"))
+        settled = stored(small.join(texts, "key").groupBy("component").applyInArrow(settle, "a long, b long"), "links")
+        links = settled if links is None else links.unionByName(settled)
+        # The sets of a large family are compared in the groups where they met.
+        large = stored(families.join(family_sizes.where(F.col("size") > FEW), "component").select(F.col("node").alias("key")), "large-families")
+        if not large.isEmpty():
+            settled = members.join(large, "key").join(texts, "key").groupBy("first").applyInArrow(settle, "a long, b long")
+            links = links.unionByName(stored(settled, "links"))
         pairs = pairs.join(sizes.where(F.col("others") > FEW).select("first"), "first")
         if pairs.isEmpty():
             return links
-        common = common or sets.sparkSession.sparkContext.broadcast(common_shingles(sets, words))
-        both = (pairs.join(sets, "key").join(sets.select(F.col("key").alias("first"), F.col("text").alias("others")), "first")
+        common = common or sets.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
+        both = (pairs.join(texts, "key").join(texts.select(F.col("key").alias("first"), F.col("text").alias("others")), "first")
                 .select("key", "rank", "first", "text", "others"))
         compared = stored(both.mapInArrow(check, "key long, rank long, first long, linked boolean, under array<long>"), "compared")
         found = compared.where("linked").selectExpr("key a", "first b")
@@ -292,8 +342,12 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1)):
                 rows = batch.slice(first, end - first)
-                keys = set_keys(*shingle_sets(data, offsets, words), end - first)[1]
-                yield rows.filter(pa.array(keys == rows.column(0).to_numpy()))
+                owner, prints = shingle_sets(data, offsets, words)
+                sizes, keys = set_keys(owner, prints, end - first)
+                sketches = [sketch(x) for x in np.split(prints, np.cumsum(sizes)[:-1])]
+                found = pa.RecordBatch.from_arrays([*rows.columns, pa.array(sizes.astype(np.int64)), pa.array(sketches, pa.binary())],
+                                                   ["key", "text", "size", "sketch"])
+                yield found.filter(pa.array(keys == rows.column(0).to_numpy()))
 
     measured = stored(texts.mapInArrow(measure, "doc_id long, n_shingles long, key long"), "shingle-counts")
     # Counted and joined in the same partitions, so the index crosses the network once.
@@ -305,7 +359,8 @@ def group_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     # One text for each set that meets another.
     chosen = (measured.join(entries.select("key").distinct(), "key", "left_semi")
               .groupBy("key").agg(F.min("doc_id").alias("doc_id")))
-    sets = stored(texts.join(chosen, "doc_id").distinct().select("key", "text").mapInArrow(own_text, "key long, text string"), "sets")
+    sets = stored(texts.join(chosen, "doc_id").distinct().select("key", "text")
+                  .mapInArrow(own_text, "key long, text string, size long, sketch binary"), "sets")
     groups = connected(link_sets(entries, sets, words, percent))
     named = (measured.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("smallest"))
              .join(groups.withColumnRenamed("node", "key"), "key", "left")

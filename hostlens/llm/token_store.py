@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.storage import new_folder, read_table, stored
+from hostlens.llm.textbytes import text_chunks
 
 MAGIC = b"PACKEDID"
 TRAILER = struct.Struct("<IIQQQ8s")  # bits an id, ids a block, documents, ids, blocks, MAGIC
@@ -33,7 +34,9 @@ REMEMBERED_WORDS = 1_000_000
 # Runs of letters and digits that stand alone before white space or plain punctuation, else whole words.
 # No normalisation (İ, which gains a mark in lower case, is left out) or pre-tokenisation rule of a word vocabulary reaches across these cuts.
 WORD_PARTS = re.compile(r"[0-9A-Za-zÀ-įı-ɏ]++(?=[.,!*$%#&]|$)|.+", re.S).findall
-OTHER_SPACE = re.compile(r"[^\S \n\t\r]|[\x1c-\x1f\x85]")
+# White space other than blanks, tabs and line ends.
+OTHER_SPACE = r"[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+ENCODED_BYTES = 8 << 20  # text encoded at once
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -135,14 +138,14 @@ class WordEncoder(dict):
         self.parts: dict[str, bytes] = {}
         self.letters: dict[str, bytes] = {}
 
-    def learn(self, texts: list[str]) -> None:
-        """Encode the words of ``texts`` that are not remembered."""
+    def learn(self, words: list[str]) -> None:
+        """Encode those of ``words`` that are not remembered."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         if len(self.parts) > REMEMBERED_WORDS:
             self.parts.clear()
             self.letters.clear()
-        new = {word for text in texts for word in text.split()}.difference(self)
+        new = [word for word in words if word not in self]
         cut = {word: WORD_PARTS(word) if "<|" not in word and unicodedata.is_normalized("NFC", word) else [word]
                for word in new}
         parts = {part for found in cut.values() for part in found}.difference(self.parts)
@@ -159,10 +162,25 @@ class WordEncoder(dict):
         for word, found in cut.items():
             self[word] = b"".join(map(self.parts.__getitem__, found))
 
-    def encode(self, text: str) -> np.ndarray:
-        if OTHER_SPACE.search(text):  # what counts as white space is then for the library to say
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+    def encode(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
+        """The ids of each text. Each distinct word is looked up once."""
+        other = pc.match_substring_regex(texts, OTHER_SPACE)  # what counts as white space is then for the library to say
+        split = pc.ascii_split_whitespace(pc.if_else(other, "", texts))
+        words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        filled = pc.greater(pc.binary_length(words), 0)
+        words, owner = words.filter(filled).dictionary_encode(), owner[filled.to_numpy(zero_copy_only=False)]
+        distinct, numbers = words.dictionary.to_pylist(), words.indices.to_numpy()
+        self.learn(distinct)
+        known = [self[word] for word in distinct]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts, lengths = np.cumsum(sizes) - sizes, sizes[numbers]
+        ends = np.cumsum(lengths)
+        at = np.arange(lengths.sum()) + np.repeat(starts[numbers] - ends + lengths, lengths)
+        ids = np.frombuffer(b"".join(known), "<u4")[at]
+        found = np.split(ids, np.cumsum(np.bincount(owner, lengths, len(texts)).astype(np.int64))[:-1])
+        for row in np.flatnonzero(other.to_numpy(zero_copy_only=False)).tolist():
+            found[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, "<u4")
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -190,17 +208,15 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, end_id: int) -> Dat
         store, root = fs.FileSystem.from_uri(folder)
         end, writer = np.array([end_id], "<u4"), None
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
-                texts = pc.fill_null(part.column(1), "").to_pylist()
-                encoder.learn(texts)
+            for first, stop, data, offsets in text_chunks(batch.column(1), ENCODED_BYTES):
+                texts = pa.LargeStringArray.from_buffers(stop - first, pa.py_buffer(offsets), pa.py_buffer(data))
                 if writer is None:
                     store.create_dir(root, recursive=True)
                     # A name of its own for each attempt: files of failed attempts are never read.
                     path = f"{root}/{uuid.uuid4().hex}.ids"
                     writer = TokenWriter(store.open_output_stream(path), bits)
-                for document, text in zip(part.column(0).to_pylist(), texts):
-                    writer.add(document, np.concatenate((encoder.encode(text), end)))
+                for document, ids in zip(batch.column(0)[first:stop].to_pylist(), encoder.encode(texts)):
+                    writer.add(document, np.concatenate((ids, end)))
         if writer is not None:
             writer.close()
             writer.file.close()

@@ -3,6 +3,9 @@
 import hashlib
 import random
 
+import numpy as np
+import pytest
+
 from corpus_pipeline import drop_copies, keep_good
 from hostlens.llm import repeat_removal, shingle_join
 from hostlens.llm.components import connected
@@ -118,3 +121,26 @@ def test_frequent_sentence_does_not_fill_a_task(documents, monkeypatch):
     texts = [" ".join(words(rng, 20)) + sentence + " ".join(words(rng, 20)) for _ in range(60)]
     texts += [texts[i][40:40 + size] + texts[i + 1][-90:] for i, size in enumerate((120, 150, 180, 200))]
     check_repeats(documents, odd_texts() + texts)
+
+
+@pytest.mark.parametrize("percent", [30, 80, 90])
+def test_sketches_never_part_similar_sets(percent):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in (1, 2, 7, 60, 900, 5000):
+        base = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        for kept in (1.0, 0.97, 0.9, 0.5):
+            added = rng.integers(0, 1 << 63, int(size * (1 - kept)), dtype=np.uint64)
+            sets.append(np.unique(np.concatenate((base[:max(1, int(size * kept))], added))))
+    sets.sort(key=len)
+    sizes = np.array([len(x) for x in sets])
+    links = shingle_join.link_close(np.arange(len(sets)), sizes, [shingle_join.sketch(x) for x in sets], percent)
+    component = list(range(len(sets)))
+    for a, b in links:
+        component = [component[a] if c == component[b] else c for c in component]
+    for a in range(len(sets)):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                assert component[a] == component[b]
+    assert len(set(component)) >= 5  # unrelated sets stay apart
