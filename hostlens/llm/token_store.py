@@ -8,9 +8,7 @@ numpy after reading only the blocks that hold it.
 from __future__ import annotations
 
 import os
-import re
 import struct
-import unicodedata
 import uuid
 import zlib
 from array import array
@@ -31,9 +29,10 @@ MAGIC = b"PACKEDID"
 TRAILER = struct.Struct("<IIQQQ8s")  # bits an id, ids a block, documents, ids, blocks, MAGIC
 BLOCK_IDS = 1 << 16
 REMEMBERED_WORDS = 1_000_000
-# Runs of letters and digits that stand alone before white space or plain punctuation, else whole words.
-# No normalisation (İ, which gains a mark in lower case, is left out) or pre-tokenisation rule of a word vocabulary reaches across these cuts.
-WORD_PARTS = re.compile(r"[0-9A-Za-zÀ-įı-ɏ]++(?=[.,!*$%#&]|$)|.+", re.S).findall
+# A Latin letter or digit before plain punctuation: word vocabularies always cut there. İ is left out, as it gains a mark in lower case.
+WORD_END = r"([0-9A-Za-zÀ-ÖØ-öø-įı-ɏ])([.,!*$%#&])"
+# Combining marks, which may join a small letter but not its capital, and special tokens: such texts keep their capitals.
+KEPT_CAPITALS = r"\pM|<\|"
 # White space other than blanks, tabs and line ends.
 OTHER_SPACE = r"[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 ENCODED_BYTES = 8 << 20  # text encoded at once
@@ -126,7 +125,7 @@ class TokenFile:
 class WordEncoder(dict):
     """Word -> its ids as bytes, for vocabularies that drop white space and never join words.
 
-    The library encodes each distinct part of a word once; a fixed number of words is remembered.
+    The vocabulary is for text in lower case. The library encodes each distinct word once; a fixed number of words is remembered.
     """
 
     def __init__(self, vocabulary: str):
@@ -135,37 +134,28 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.parts: dict[str, bytes] = {}
-        self.letters: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
         """Encode those of ``words`` that are not remembered."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        if len(self.parts) > REMEMBERED_WORDS:
-            self.parts.clear()
-            self.letters.clear()
-        new = [word for word in words if word not in self]
-        cut = {word: WORD_PARTS(word) if "<|" not in word and unicodedata.is_normalized("NFC", word) else [word]
-               for word in new}
-        parts = {part for found in cut.values() for part in found}.difference(self.parts)
-        plain = {part for part in parts if (small := part.lower()).isascii() and small.isalpha()}
-        tokenize, known = self.tokenizer.model.tokenize, self.letters
-        for part in plain:  # one piece that normalisation only puts in lower case
-            small = part.lower()
-            if small not in known:
-                known[small] = array("I", [token.id for token in tokenize(small)]).tobytes()
-            self.parts[part] = known[small]
-        parts = list(parts - plain)
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.parts[part] = np.array(found.ids, "<u4").tobytes()
-        for word, found in cut.items():
-            self[word] = b"".join(map(self.parts.__getitem__, found))
+        tokenize, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            if word in self:
+                continue
+            if word.isascii() and word.isalpha():  # one piece that normalisation only puts in lower case
+                self[word] = array("I", [token.id for token in tokenize(word.lower())]).tobytes()
+            else:
+                others.append(word)
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: pa.LargeStringArray) -> list[np.ndarray]:
         """The ids of each text. Each distinct word is looked up once."""
         other = pc.match_substring_regex(texts, OTHER_SPACE)  # what counts as white space is then for the library to say
-        split = pc.ascii_split_whitespace(pc.if_else(other, "", texts))
+        plain = pc.if_else(pc.match_substring_regex(texts, KEPT_CAPITALS), texts, pc.ascii_lower(texts))
+        plain = pc.replace_substring_regex(pc.if_else(other, "", plain), WORD_END, r"\1 \2")
+        split = pc.ascii_split_whitespace(plain)
         words, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
         filled = pc.greater(pc.binary_length(words), 0)
         words, owner = words.filter(filled).dictionary_encode(), owner[filled.to_numpy(zero_copy_only=False)]
