@@ -35,6 +35,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SKETCH_SHIFT = np.uint64(43)  # leaves 2 million places
 FEW = 256  # sets that one task compares with each other
+MANY = 8  # times as many can be compared by their sketches
 SKETCHES_A_TASK = 20_000
 BAND_GROWTH = 1.25
 CHANCE_COST = 50.0  # cost, in index entries, of a segment so small that unrelated documents share it
@@ -276,7 +277,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
             return links if links is not None else pairs.selectExpr("key a", "first b")
         # A first with few others settles with them at once; the others of a large group meet again.
         sizes = stored(pairs.groupBy("first").agg(F.count("*").alias("others")), "group-sizes")
-        few = sizes.where(F.col("others") <= FEW).select("first")
+        few = sizes.where(F.col("others") <= MANY * FEW).select("first")
         members = stored(pairs.join(few, "first").select("first", "key").unionByName(few.select("first", F.col("first").alias("key"))), "members")
         part = F.pmod(F.xxhash64("first"), F.lit(members.count() // SKETCHES_A_TASK + 1))
         close = stored(members.join(sets.select("key", "size", "sketch"), "key").groupBy(part.alias("part"))
@@ -292,7 +293,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
         if not large.isEmpty():
             settled = members.join(large, "key").join(texts, "key").groupBy("first").applyInArrow(settle, "a long, b long")
             links = links.unionByName(stored(settled, "links"))
-        pairs = pairs.join(sizes.where(F.col("others") > FEW).select("first"), "first")
+        pairs = pairs.join(sizes.where(F.col("others") > MANY * FEW).select("first"), "first")
         if pairs.isEmpty():
             return links
         common = common or sets.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
