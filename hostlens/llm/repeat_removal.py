@@ -30,7 +30,9 @@ ANCHOR = 32
 BUCKET_BYTES = 8 << 20
 FEW = 4096
 FILTER_BITS = 26  # of the tables that tell repeated and frequent anchors; shared places cost work, not results
-RUN_COLUMNS = "bucket int, run binary, doc_id long, start long, stop long"
+PIECE_BYTES = 1 << 20  # of text whose anchors are looked up at once
+SPAN_COLUMNS = "doc_id long, start long, stop long"
+RUN_COLUMNS = f"bucket long, run binary, {SPAN_COLUMNS}"
 # A window's two fingerprints, and where it starts.
 PLACED = np.dtype([("one", "<u8"), ("two", "<u8"), ("doc_id", "<i8"), ("start", "<i8")])
 SHUFFLED = np.random.default_rng(7).permutation(256).astype(np.uint8)  # other byte values for the second fingerprint
@@ -76,20 +78,22 @@ def shared(left: bytes, right: bytes, known: int) -> int:
 
 
 def front_code(rows: list[tuple]) -> bytes:
-    """A sorted run of (suffix, doc_id, place, ...): each suffix without what it shares with the one before."""
+    """A sorted run of (suffix, doc_id, place, ...), compressed: each suffix without what it shares with the one before."""
     coded, before = [], b""
     for suffix, *rest in rows:
         same = shared(before, suffix, 0)
         coded.append((same, suffix[same:], *rest))
         before = suffix
-    return pickle.dumps(coded)
+    plain = pickle.dumps(coded)
+    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
 
 
 class Run:
     """The head of a front-coded run and how much it shares with the last winner of the merge."""
 
     def __init__(self, coded: bytes):
-        self.rows, self.at, self.head, self.same, self.rest = pickle.loads(coded), 0, b"", 0, ()
+        plain = pa.decompress(coded[8:], int.from_bytes(coded[:8], "little"), "zstd")
+        self.rows, self.at, self.head, self.same, self.rest = pickle.loads(plain), 0, b"", 0, ()
         self.next()
 
     def next(self) -> None:
@@ -116,7 +120,7 @@ def wins(left: Run, right: Run) -> bool:
 def merge(runs: list[Run]) -> Iterator[tuple[int, bytes, tuple]]:
     """All rows of sorted runs in order, each with the length that it shares with the one before."""
     size = 1 << max(0, len(runs) - 1).bit_length()
-    empty = Run(pickle.dumps([]))
+    empty = Run(front_code([]))
     players, losers = runs + [empty] * (size - len(runs)), [empty] * size
 
     def play(node: int) -> Run:
@@ -186,6 +190,32 @@ def earliest(windows: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]
     return kept, list(zip(documents[first].tolist(), starts[first].tolist(), (starts[last] + WINDOW).tolist()))
 
 
+def coded_runs(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, found: np.ndarray,
+               spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, bytes]]:
+    """The sorted run of each bucket, one after the other, so that only one bucket's suffixes are held at a time.
+
+    ``found`` has the place, the first and the last window, the text number and the bucket of each anchor. Of equal
+    suffixes the earliest stays; what the others cover is added to ``spans``.
+    """
+    found = found[:, np.argsort(found[4], kind="stable")]
+    text = data.tobytes()
+    cuts = [0, *(np.flatnonzero(found[4][1:] != found[4][:-1]) + 1).tolist(), found.shape[1]]
+    for first, end in zip(cuts, cuts[1:]):
+        at, low, high, owner, buckets = found[:, first:end]
+        run = {}
+        for x, a, b, l, h, d in zip(*(v.tolist() for v in (at, offsets[owner], offsets[owner + 1], low, high, ids[owner]))):
+            right = text[x:min(b, x + WINDOW)]
+            suffix = right + text[max(a, x - WINDOW + ANCHOR):x][::-1] + bytes([len(right)])
+            row = (d, x - a, x - h, x - l)
+            other = run.get(suffix)
+            if other is None or row < other:
+                run[suffix], row = row, other
+            if row is not None and row[:2] != run[suffix][:2]:
+                spans.append((row[0], row[1] - row[3], row[1] - row[2] + WINDOW))
+        if run:
+            yield int(buckets[0]), front_code(sorted((s, *row) for s, row in run.items()))
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a WINDOW-byte string that also starts earlier in the corpus.
 
@@ -215,49 +245,50 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             table[row["part"]] = np.frombuffer(row[name], np.uint8)
     known = docs.sparkSession.sparkContext.broadcast({name: table.ravel() for name, table in tables.items()})
 
-    def output(runs: list[tuple], spans: list[tuple]) -> pa.RecordBatch:
-        rows = [(*run, None, None, None) for run in runs] + [(None, None, *span) for span in spans]
-        types = (pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array([row[at] for row in rows], kind) for at, kind in enumerate(types)],
-                                          ["bucket", "run", "doc_id", "start", "stop"])
+    def span_table(spans: list[tuple[int, int, int]]) -> pa.Table:
+        columns = np.array(spans, np.int64).reshape(-1, 3).T
+        return pa.table(dict(zip(("doc_id", "start", "stop"), columns)))
+
+    def output(runs: list[tuple[int, bytes]], spans: list[tuple[int, int, int]], bucket: int) -> Iterator[pa.RecordBatch]:
+        """Runs for their buckets, and spans that need no merging for a bucket of their own."""
+        found = span_table(spans)
+        found = found.add_column(0, "bucket", pa.array(np.full(len(spans), bucket))).add_column(1, "run", pa.nulls(len(spans), pa.binary()))
+        columns = [pa.array([run[at] for run in runs], kind) for at, kind in enumerate((pa.int64(), pa.binary()))]
+        yield pa.RecordBatch.from_arrays(columns + [pa.nulls(len(runs), pa.int64())] * 3, found.column_names)
+        yield from found.to_batches()
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1), 8 << 20):
-                ids, found, windows = batch.column(0).to_numpy()[first:end], [], []
+                ids, found, windows, spans = batch.column(0).to_numpy()[first:end], [], [], []
                 # Anchors are looked up in smaller pieces, as that takes many times the memory of the text.
-                for part, _, piece, cuts in text_chunks(batch.column(1)[first:end]):
+                for part, _, piece, cuts in text_chunks(batch.column(1)[first:end], PIECE_BYTES):
                     owner, at, low, high, prints = anchors(piece, cuts)
                     spot = (prints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     repeated, frequent = (known.value[name][spot >> 3] >> (spot & 7).astype(np.uint8) & 1 for name in ("repeated", "frequent"))
                     chosen = np.flatnonzero(frequent)
-                    windows.append(placed_windows(piece, cuts[owner[chosen]], low[chosen], high[chosen], ids[part + owner[chosen]]))
+                    kept, repeats = earliest(placed_windows(piece, cuts[owner[chosen]], low[chosen], high[chosen], ids[part + owner[chosen]]))
+                    windows.append(kept)
+                    spans += repeats
                     chosen = np.flatnonzero(repeated & ~frequent)
                     bucket = (prints[chosen] % np.uint64(buckets)).astype(np.int64)
                     found.append(np.stack((at[chosen] + offsets[part], low[chosen] + offsets[part], high[chosen] + offsets[part],
                                            part + owner[chosen], bucket)))
-                windows, spans = earliest(np.concatenate(windows))
+                windows, repeats = earliest(np.concatenate(windows))
+                spans += repeats
                 # The windows are in the order of their first fingerprint, and so are their buckets.
                 bucket = (windows["one"] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 cuts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
                 dealt = [(buckets + at, windows[x:y].tobytes()) for at, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
-                at, low, high, owner, bucket = np.concatenate(found, axis=1)
-                text, runs = data.tobytes(), {}
-                for x, a, b, l, h, d, bucket in zip(*(v.tolist() for v in (
-                        at, offsets[owner], offsets[owner + 1], low, high, ids[owner], bucket))):
-                    right = text[x:min(b, x + WINDOW)]
-                    suffix = right + text[max(a, x - WINDOW + ANCHOR):x][::-1] + bytes([len(right)])
-                    row, run = (d, x - a, x - h, x - l), runs.setdefault(bucket, {})
-                    other = run.get(suffix)
-                    if other is None or row < other:
-                        run[suffix], row = row, other
-                    if row is not None and row[:2] != run[suffix][:2]:
-                        spans.append((row[0], row[1] - row[3], row[1] - row[2] + WINDOW))
-                yield output(dealt + [(bucket, front_code(sorted((s, *row) for s, row in run.items()))) for bucket, run in runs.items()], spans)
+                dealt += coded_runs(data, offsets, ids, np.concatenate(found, axis=1), spans)
+                yield from output(dealt, spans, 2 * buckets + int(ids[0]) % buckets)
 
     def merge_runs(group: pa.Table) -> pa.Table:
-        if group["bucket"][0].as_py() >= buckets:
-            return pa.Table.from_batches([output([], earliest(np.concatenate([np.frombuffer(run, PLACED) for run in group["run"].to_pylist()]))[1])])
+        bucket = group["bucket"][0].as_py()
+        if bucket >= 2 * buckets:
+            return group.select(["doc_id", "start", "stop"])
+        if bucket >= buckets:
+            return span_table(earliest(np.concatenate([np.frombuffer(run, PLACED) for run in group["run"].to_pylist()]))[1])
         spans, alike = [], []
         for same, suffix, row in merge([Run(run) for run in group["run"].to_pylist()]):
             if alike and same == len(suffix) == len(alike[-1][0]):  # a copy: the earlier one stays
@@ -273,7 +304,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             alike.append((suffix, *row))
         if len(alike) > 1:
             spans += repeats_of(alike)
-        return pa.Table.from_batches([output([], spans)])
+        return span_table(spans)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,9 +321,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
             yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
-    runs = stored(texts.mapInArrow(sort_runs, RUN_COLUMNS), "suffix-runs")
-    merged = runs.where("bucket is not null").groupBy("bucket").applyInArrow(merge_runs, RUN_COLUMNS)
-    spans = (runs.where("bucket is null").unionByName(merged).groupBy("doc_id")
+    # The runs cross the network once and are stored nowhere else; only the spans are.
+    repeats = stored(texts.mapInArrow(sort_runs, RUN_COLUMNS).groupBy("bucket").applyInArrow(merge_runs, SPAN_COLUMNS), "repeats")
+    spans = (repeats.groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text binary")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -106,6 +107,23 @@ def test_repeated_passages(documents):
     assert remove_repeats(documents(texts).where("false")).count() == 0
 
 
+def test_suffix_runs_are_compact_and_made_bucket_by_bucket():
+    rng = random.Random(8)
+    data = np.frombuffer(" ".join(words(rng, 60_000)).encode(), np.uint8)
+    offsets, ids = np.array([0, len(data)]), np.array([7])
+    owner, at, low, high, prints = repeat_removal.anchors(data, offsets)
+    found = np.stack((at, low, high, owner, (prints % np.uint64(64)).astype(np.int64)))
+    tracemalloc.start()
+    runs = dict(repeat_removal.coded_runs(data, offsets, ids, found, []))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    merged = list(repeat_removal.merge([repeat_removal.Run(run) for run in runs.values()]))
+    suffixes = [suffix for _, suffix, _ in merged]
+    assert len(runs) == 64 and len(suffixes) == len(at) and suffixes == sorted(suffixes)
+    assert sum(map(len, runs.values())) < 0.6 * sum(map(len, suffixes))
+    assert peak < 1.5 * sum(map(len, suffixes))
+
+
 def test_frequent_sentence_does_not_fill_a_task(documents, monkeypatch):
     compare = repeat_removal.repeats_of
 
