@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hostlens import DEFAULT_COHORT_ASN
 from hostlens.operators.windows import stratified_sample
 from hostlens.plans.common import ipv4, open_tables
-from hostlens.sources.hosts import latest_records, snapshot, split_valid_addresses
+from hostlens.sources.hosts import MAX_BROADCAST_ADDRESSES, latest_records, latest_scans, snapshot, split_valid_addresses
 from hostlens.sources.sinks import settle, store_table
 
 SNAPSHOT_COLUMNS = ["ipv4", "asn", "country", "country_code", "continent", "last_updated_at",
@@ -37,7 +37,7 @@ def snapshot_summary(snap: DataFrame) -> DataFrame:
 def build_snapshot(hosts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(snapshot, quarantine)``: latest record per valid address, and the malformed-address rows."""
     good, bad = split_valid_addresses(hosts)
-    return latest_records(good), bad
+    return latest_scans(good), bad
 
 
 def load_host_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -52,9 +52,6 @@ def load_host_snapshot(spark: SparkSession, tables_dir: str, target: str | None
     return snapshot_summary(store_table(snap, "host_snapshot", target))
 
 
-# Largest number of addresses broadcast to pick out the rows of rescanned addresses.
-MAX_BROADCAST_ADDRESSES = 5_000_000
-
 # Largest number of sampled hosts whose keys are broadcast to fetch their full records.
 MAX_BROADCAST_SAMPLE = 5_000_000
 

@@ -16,6 +16,7 @@ from hostlens.operators.windows import grouped_cdf, stratified_sample
 from hostlens.plans.covariates import density_levels, kde_2d, lowess
 from hostlens.plans.exposure import curve_crossing, interpolate_curve, log_grid
 from hostlens.plans.ports import nonstandard_ports_from
+from hostlens.sources import hosts as host_source
 
 FIELDS = ["a", "b", "*"]
 
@@ -183,3 +184,18 @@ def test_kde_matches_direct_sum_and_integrates(spark):
     assert {r["level"] for r in levels} - {None} <= {0.05, 0.2875, 0.525, 0.7625, 1.0}
 
 
+def test_only_records_of_rescanned_addresses_are_ranked(spark, monkeypatch):
+    rows = [((f"10.0.0.{i}",), i, [i]) for i in range(20)] + [(("10.0.0.3",), 50, [1]), (("10.0.0.3",), 40, [2]), (("10.0.0.4",), 1, [3])]
+    hosts = spark.createDataFrame(rows, "host_identifier struct<ipv4: string>, last_updated_at long, ports_list array<long>")
+    rank, ranked = host_source.latest_records, []
+
+    def count_ranked(records):
+        ranked.append(records.count())
+        return rank(records)
+
+    monkeypatch.setattr(host_source, "latest_records", count_ranked)
+    found = {r[0][0]: (r[1], r[2]) for r in host_source.latest_scans(hosts).collect()}
+    assert ranked == [5]
+    assert found == {f"10.0.0.{i}": (i, [i]) for i in range(20)} | {"10.0.0.3": (50, [1])}
+    monkeypatch.setattr(host_source, "MAX_BROADCAST_ADDRESSES", 1)
+    assert host_source.latest_scans(hosts).count() == 20 and ranked == [5, 23]
