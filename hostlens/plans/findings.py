@@ -60,7 +60,7 @@ def cve_severity_mix(spark: SparkSession, tables_dir: str, cohort_asn: int = DEF
     """Per side and country, hosts whose OS matches an advisory, by severity of the advisory and by their worst one."""
     t = open_tables(spark, tables_dir)
     hosts = snapshot(t.hosts, "location", "autonomous_system", "operating_system")
-    rated = hosts.join(severities_by_uri(t.hosts, t.advisories, t.advisory_scores), F.col(URI) == F.col("uri"))
+    rated = hosts.join(F.broadcast(severities_by_uri(t.hosts, t.advisories, t.advisory_scores)), F.col(URI) == F.col("uri"))
     # At most 64 sets of severities per side and country; only these are taken apart.
     sets = (with_sides(rated, cohort_asn, ("cohort", "rest"))
             .groupBy("side", F.col("location.country").alias("country"), "severities").agg(F.count(F.lit(1)).alias("n")))
@@ -113,7 +113,7 @@ def host_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "misplaced_services": F.size(mismatch_names(t.port_registry)).cast("bigint")}
     carry = ("location", "autonomous_system", "operating_system")
     hosts = snapshot(t.hosts, *carry, "services", derive=measures, carry=carry)
-    rated = hosts.join(severities_by_uri(t.hosts, t.advisories, t.advisory_scores), F.col(URI) == F.col("uri"), "left")
+    rated = hosts.join(F.broadcast(severities_by_uri(t.hosts, t.advisories, t.advisory_scores)), F.col(URI) == F.col("uri"), "left")
     found = rated.select(F.col("host_identifier.ipv4").alias("ipv4"), F.col("autonomous_system.asn").alias("asn"),
                          F.col("location.country_code").alias("country_code"), "insecure_services", "insecure_ports", "misplaced_services",
                          F.coalesce("advisories", F.lit(0)).cast("bigint").alias("advisories"),

@@ -144,9 +144,13 @@ def with_match_stats(hosts: DataFrame, advisories: DataFrame, scans: DataFrame |
     Identifiers are matched from the raw ``scans`` when given (see
     :func:`hostlens.plans.common.uri_matches`); the left join keeps exactly the
     statistics of the identifiers ``hosts`` carry.
+
+    The statistics, one short row per identifier that an advisory names, go to every
+    task. Shuffled by identifier, all hosts with the most popular one, and all
+    without any, would meet in one task.
     """
     stats = uri_match_stats(hosts if scans is None else scans, advisories)
-    joined = hosts.join(stats, F.col(URI) == stats["uri"], "left").drop("uri")
+    joined = hosts.join(F.broadcast(stats), F.col(URI) == stats["uri"], "left").drop("uri")
     return (joined.withColumn("match_count", F.coalesce(F.col("match_count"), F.lit(0)).cast("bigint"))
             .withColumn("cve_count", F.coalesce(F.col("cve_count"), F.lit(0)).cast("bigint"))
             .withColumn("has_cve", (F.col("match_count") > 0).cast("int")))

@@ -3,7 +3,7 @@
 from hostlens.plans.ports import nonstandard_ports_by_country
 from hostlens.plans.protocols import insecure_service_rates
 from hostlens.plans.snapshot import cohort_split_counts
-from hostlens.plans.vulnerabilities import cve_prevalence_by_country, host_cve_map_from
+from hostlens.plans.vulnerabilities import cve_prevalence_by_country, host_cve_map_from, with_match_stats
 from hostlens.sources.catalog import Tables
 from hostlens.sources.hosts import snapshot
 from sqlcheck import data_dir
@@ -75,3 +75,13 @@ def test_measures_before_the_shuffle_keep_the_same_records(spark):
     plain = snap_of(t.hosts, "location", "autonomous_system", "ports_list").select(
         "host_identifier", "last_updated_at", "location", F.array_size("ports_list").alias("n"))
     assert rows_of_spark(ports) == rows_of_spark(plain)
+
+
+def test_hosts_are_not_shuffled_by_identifier(spark, capsys):
+    hosts = spark.createDataFrame([((None,),)], "operating_system struct<uniform_resource_identifier: string>")
+    advisories = spark.createDataFrame([], "cve struct<CVE_data_meta: struct<ID: string>>, configurations struct<nodes: "
+                                           "array<struct<cpe_match: array<struct<cpe23Uri: string, vulnerable: boolean>>>>>")
+    flagged = with_match_stats(hosts, advisories)
+    flagged.explain("extended")
+    assert "strategy=broadcast" in capsys.readouterr().out
+    assert [r.has_cve for r in flagged.collect()] == [0]
