@@ -37,6 +37,7 @@ SKETCH_SHIFT = np.uint64(43)  # leaves 2 million places
 FEW = 256  # sets that one task compares with each other
 MANY = 8  # times as many can be compared by their sketches
 SKETCHES_A_TASK = 20_000
+MAX_BROADCAST_BYTES = 64 << 20  # of texts that are sent to every task
 BAND_GROWTH = 1.25
 CHANCE_COST = 50.0  # cost, in index entries, of a segment so small that unrelated documents share it
 
@@ -175,8 +176,8 @@ def common_shingles(sets: DataFrame, words: int) -> np.ndarray:
                 yield pa.RecordBatch.from_pydict({"place": places, "count": counts})
 
     table = np.zeros(1 << (64 - int(SKETCH_SHIFT)), np.uint32)
-    found = (sets.select("text").mapInArrow(count, "place long, count long")
-             .groupBy("place").agg(F.sum("count").alias("count")).where("count > 3").toArrow())
+    found = stored(sets.select("text").mapInArrow(count, "place long, count long")
+                   .groupBy("place").agg(F.sum("count").alias("count")).where("count > 3"), "common-shingles").toArrow()
     table[found["place"].to_numpy()] = np.minimum(found["count"].to_numpy(), np.iinfo(np.uint32).max)
     return table
 
@@ -235,6 +236,18 @@ def link_few(group: pa.Table, words: int, percent: int) -> pa.Table:
     return link_table(links)
 
 
+def first_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each first in ``pairs``, as (first, others).
+
+    Each stands for a large group, so they are few beside the pairs. While they fit MAX_BROADCAST_BYTES they go to every
+    task, so that no pair has to cross the network with a text.
+    """
+    firsts = stored(texts.join(pairs.select(F.col("first").alias("key")).distinct(), "key")
+                    .select(F.col("key").alias("first"), F.col("text").alias("others")), "first-texts")
+    size = firsts.agg(F.sum(F.octet_length("others"))).first()[0] or 0
+    return F.broadcast(firsts) if size <= MAX_BROADCAST_BYTES else firsts
+
+
 def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all similar sets among those that meet in ``entries``.
 
@@ -297,8 +310,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
         if pairs.isEmpty():
             return links
         common = common or sets.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
-        both = (pairs.join(texts, "key").join(texts.select(F.col("key").alias("first"), F.col("text").alias("others")), "first")
-                .select("key", "rank", "first", "text", "others"))
+        both = pairs.join(texts, "key").join(first_texts(pairs, texts), "first").select("key", "rank", "first", "text", "others")
         compared = stored(both.mapInArrow(check, "key long, rank long, first long, linked boolean, under array<long>"), "compared")
         found = compared.where("linked").selectExpr("key a", "first b")
         links = links.unionByName(found)
