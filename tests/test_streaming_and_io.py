@@ -161,3 +161,14 @@ def test_readers_bind_by_name_and_cast(spark):
     csv = read_csv_export(spark, os.path.join(folder, "export.csv"), {"total": "bigint"})
     assert sorted(rows_of_spark(csv.select("code", "name", "total")), key=str) == \
         sorted([("KR", "Korea, Republic of", 5), ("NA", "Namibia", None)], key=str)
+
+
+def test_a_bucket_is_merged_by_many_tasks(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key long, last_updated_at long", "key", buckets=1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.merge(spark.range(200).selectExpr("id % 100 key", "id last_updated_at"), "one")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(r.last_updated_at for r in table.read().collect()) == list(range(100, 200))
+    assert table.read().select(F.input_file_name()).distinct().count() > 1
