@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hostlens.plans.protocols import insecure_service_rates
 from hostlens.plans.snapshot import build_snapshot, load_host_snapshot, snapshot_summary
-from hostlens.plans.vulnerabilities import cve_prevalence_from, host_cve_map_from
+from hostlens.plans.vulnerabilities import cve_prevalence_from, host_cve_map_from, matches_of_hosts
 from hostlens.sources.catalog import Tables
 from hostlens.sources.exports import read_csv_export, read_json_export
 from hostlens.sources.hosts import snapshot
@@ -108,6 +108,33 @@ def test_incremental_map_equals_full_map(spark):
     assert rows_of_spark(store.current()) == full
 
 
+def test_map_rows_are_written_once(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.001"))
+    store = CveMapStore(spark, str(tmp_path))
+    store.apply_advisories(t.advisories, 0)
+    store.apply_hosts(t.hosts, 0)
+
+    def written() -> int:
+        return store.hosts.read_added("map", "host_ip string").count()
+
+    before, first = store.current().count(), store.current().first()
+    assert written() == before > 0
+    # A made-up later record of one host, whose system no advisory names.
+    later = (t.hosts.where(F.col("host_identifier.ipv4") == first.host_ip).limit(1)
+             .withColumn("last_updated_at", F.lit("2030-01-01").cast("timestamp"))
+             .withColumn("operating_system", F.col("operating_system").withField("uniform_resource_identifier", F.lit("none"))))
+    lost = store.current().where(F.col("host_ip") == first.host_ip).count()
+    store.apply_hosts(later, 1)
+    assert (written(), store.current().count()) == (before, before - lost)
+
+
+def test_hosts_of_one_file_are_multiplied_by_many_tasks(spark):
+    hosts = spark.range(1000).coalesce(1).selectExpr("cast(id as string) host_ip", "'cpe:2.3:o:a:b:1:x:x:x:x:x:x:x' uri")
+    matches = spark.createDataFrame([("cpe:2.3:o:a:b:1:x:x:x:x:x:x:x", "CVE-1", "p")], "uri string, cve_id string, cpe string")
+    found = matches_of_hosts(hosts, matches)
+    assert found.count() == 1000 and found.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_tied_records_give_one_host_everywhere(spark):
     # Made-up records of one address with the same time: each job must keep the same one, whatever it reads.
     t = Tables(spark, data_dir("sf0.001"))
