@@ -182,10 +182,12 @@ def cve_prevalence_from(hosts: DataFrame, advisories: DataFrame,
     """Per side (cohort, rest) and country: matched hosts, all hosts and the percentage."""
     flagged = with_match_stats(hosts, advisories, scans)
     sided = with_sides(flagged, cohort_asn, ("cohort", "rest"))
-    grouped = (sided.groupBy("side", F.col("location.country").alias("country"))
-               .agg(F.min("location.country_code").alias("country_code"),
-                    F.sum("has_cve").cast("bigint").alias("hosts_with_cve"),
-                    F.count(F.lit(1)).alias("host_count")))
+    # Hosts are counted per code first: the smallest text of a group can only be found by sorting its rows.
+    coded = (sided.groupBy("side", F.col("location.country").alias("country"), F.col("location.country_code").alias("country_code"))
+             .agg(F.sum("has_cve").alias("hosts_with_cve"), F.count(F.lit(1)).alias("host_count")))
+    grouped = (coded.groupBy("side", "country")
+               .agg(F.min("country_code").alias("country_code"), F.sum("hosts_with_cve").cast("bigint").alias("hosts_with_cve"),
+                    F.sum("host_count").cast("bigint").alias("host_count")))
     return grouped.withColumn("percentage_with_cve", percentage(F.col("hosts_with_cve"), F.col("host_count")))
 
 
