@@ -49,7 +49,8 @@ def advisory_severities(scores: DataFrame) -> DataFrame:
 def severities_by_uri(hosts: DataFrame, advisories: DataFrame, scores: DataFrame) -> DataFrame:
     """Per matched identifier: ``severities`` of all its advisories as bits, ``known_severities`` of those with an id,
     and their number, ``advisories``."""
-    pairs = uri_matches(hosts, advisories).select("uri", "cve_id").distinct()
+    # Few short rows meet in the matching and many pairs come out of it, so these are dealt anew before they are compared.
+    pairs = uri_matches(hosts, advisories).select("uri", "cve_id").repartition("uri", "cve_id").distinct()
     rated = pairs.join(advisory_severities(scores), "cve_id", "left").withColumn(
         "severity", F.coalesce("severity", severity_bit(F.lit(None).cast("double"))))
     return rated.groupBy("uri").agg(F.bit_or("severity").alias("severities"), F.count("cve_id").alias("advisories"),
