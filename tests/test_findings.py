@@ -14,8 +14,9 @@ from hostlens.plans.covariates import wealth_residual_outliers
 from hostlens.plans.feeds import load_feed_documents
 from hostlens.plans.protocols import top_insecurity_ratios
 from hostlens.plans.snapshot import build_snapshot
-from hostlens.plans.vulnerabilities import cve_binomial_significance
+from hostlens.plans.vulnerabilities import cve_binomial_significance, cve_prevalence_from
 from hostlens.sources.catalog import Tables
+from hostlens.sources.hosts import snapshot
 from hostlens.sources.tables import VersionedTable
 from sqlcheck import data_dir, rows_of_spark
 
@@ -131,3 +132,15 @@ def test_session_functions_check_and_compare(spark):
         assert row.valid == valid and row.loose == (valid or "box:*" in pattern)
         assert matches is None or row.matches == matches
     assert spark.sql("SELECT valid_cpe(NULL)").first()[0] is False
+
+
+def test_hosts_are_counted_without_sorting_and_matches_dealt_anew(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+
+    def plan(df) -> str:
+        return df._jdf.queryExecution().toString()
+
+    prevalence = plan(cve_prevalence_from(snapshot(t.hosts, "location", "autonomous_system", "operating_system"), t.advisories))
+    over_hosts = [line for line in prevalence.splitlines() if "partial_sum(has_cve" in line]
+    assert over_hosts and all("HashAggregate" in line for line in over_hosts)
+    assert "REPARTITION_BY_COL" in plan(findings.severities_by_uri(t.hosts, t.advisories, t.advisory_scores))
