@@ -28,6 +28,7 @@ from hostlens.llm.textbytes import SpanHash, text_chunks
 WINDOW = 100
 ANCHOR = 32
 BUCKET_BYTES = 8 << 20
+RUN_COMPRESSION = 6  # the level for zstd
 FEW = 4096
 FILTER_BITS = 26  # of the tables that tell repeated and frequent anchors; shared places cost work, not results
 PIECE_BYTES = 1 << 20  # of text whose anchors are looked up at once
@@ -78,14 +79,18 @@ def shared(left: bytes, right: bytes, known: int) -> int:
 
 
 def front_code(rows: list[tuple]) -> bytes:
-    """A sorted run of (suffix, doc_id, place, ...), compressed: each suffix without what it shares with the one before."""
-    coded, before = [], b""
-    for suffix, *rest in rows:
-        same = shared(before, suffix, 0)
-        coded.append((same, suffix[same:], *rest))
+    """A sorted run of (suffix, doc_id, place, least, most), compressed: each suffix without what it shares with the one before.
+
+    Texts and numbers are kept apart, and the numbers' bytes by their rank, as that compresses better.
+    """
+    same, tails, before = [], [], b""
+    for suffix, *_ in rows:
+        same.append(shared(before, suffix, 0))
+        tails.append(suffix[same[-1]:])
         before = suffix
-    plain = pickle.dumps(coded)
-    return len(plain).to_bytes(8, "little") + pa.compress(plain, "zstd", asbytes=True)
+    numbers = np.array([row[1:] for row in rows], np.int64).reshape(-1, 4).T.copy()
+    plain = pickle.dumps((bytes(same), bytes(map(len, tails)), b"".join(tails), numbers.view(np.uint8).reshape(-1, 8).T.tobytes()))
+    return len(plain).to_bytes(8, "little") + pa.Codec("zstd", RUN_COMPRESSION).compress(plain, asbytes=True)
 
 
 class Run:
@@ -93,16 +98,18 @@ class Run:
 
     def __init__(self, coded: bytes):
         plain = pa.decompress(coded[8:], int.from_bytes(coded[:8], "little"), "zstd")
-        self.rows, self.at, self.head, self.same, self.rest = pickle.loads(plain), 0, b"", 0, ()
+        self.shares, self.sizes, self.tails, numbers = pickle.loads(plain)
+        self.rows = np.frombuffer(numbers, np.uint8).reshape(8, -1).T.copy().view(np.int64).reshape(4, -1).T.tolist()
+        self.at, self.read, self.head, self.same, self.rest = 0, 0, b"", 0, ()
         self.next()
 
     def next(self) -> None:
         if self.at == len(self.rows):
             self.head = None
             return
-        self.same, tail, *self.rest = self.rows[self.at]
-        self.head = self.head[:self.same] + tail
-        self.at += 1
+        self.same, self.rest, end = self.shares[self.at], self.rows[self.at], self.read + self.sizes[self.at]
+        self.head = self.head[:self.same] + self.tails[self.read:end]
+        self.at, self.read = self.at + 1, end
 
 
 def wins(left: Run, right: Run) -> bool:
@@ -190,6 +197,17 @@ def earliest(windows: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]
     return kept, list(zip(documents[first].tolist(), starts[first].tolist(), (starts[last] + WINDOW).tolist()))
 
 
+def united(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Spans (document, first byte, end) with those of a document that overlap or touch made one."""
+    found = []
+    for document, start, stop in sorted(spans):
+        if found and found[-1][0] == document and start <= found[-1][2]:
+            found[-1] = (document, found[-1][1], max(stop, found[-1][2]))
+        else:
+            found.append((document, start, stop))
+    return found
+
+
 def coded_runs(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, found: np.ndarray,
                spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, bytes]]:
     """The sorted run of each bucket, one after the other, so that only one bucket's suffixes are held at a time.
@@ -203,9 +221,10 @@ def coded_runs(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, found: np
     for first, end in zip(cuts, cuts[1:]):
         at, low, high, owner, buckets = found[:, first:end]
         run = {}
-        for x, a, b, l, h, d in zip(*(v.tolist() for v in (at, offsets[owner], offsets[owner + 1], low, high, ids[owner]))):
-            right = text[x:min(b, x + WINDOW)]
-            suffix = right + text[max(a, x - WINDOW + ANCHOR):x][::-1] + bytes([len(right)])
+        for x, a, l, h, d in zip(*(v.tolist() for v in (at, offsets[owner], low, high, ids[owner]))):
+            # No more text than the anchor's windows cover.
+            right = text[x:h + WINDOW]
+            suffix = right + text[l:x][::-1] + bytes([len(right)])
             row = (d, x - a, x - h, x - l)
             other = run.get(suffix)
             if other is None or row < other:
@@ -235,12 +254,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"anchor": prints.view(np.int64), "uses": counts})
 
     place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    # Stored, so that the shuffled anchors do not stay on the disks while the runs cross the network.
     bitmaps = (texts.select("text").mapInArrow(list_anchors, "anchor long, uses long").groupBy("anchor").agg(F.sum("uses").alias("uses"))
                .where("uses > 1").select(place.alias("place"), "uses").groupBy(F.expr("place div 32768").alias("part"))
                .agg(F.expr("bitmap_construct_agg(place % 32768)").alias("repeated"),
-                    F.expr(f"bitmap_construct_agg(if(uses > {FEW}, place % 32768, null))").alias("frequent")).toArrow().to_pylist())
+                    F.expr(f"bitmap_construct_agg(if(uses > {FEW}, place % 32768, null))").alias("frequent")))
     tables = {name: np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8) for name in ("repeated", "frequent")}
-    for row in bitmaps:
+    for row in stored(bitmaps, "anchor-filters").toArrow().to_pylist():
         for name, table in tables.items():
             table[row["part"]] = np.frombuffer(row[name], np.uint8)
     known = docs.sparkSession.sparkContext.broadcast({name: table.ravel() for name, table in tables.items()})
@@ -251,6 +271,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def output(runs: list[tuple[int, bytes]], spans: list[tuple[int, int, int]], bucket: int) -> Iterator[pa.RecordBatch]:
         """Runs for their buckets, and spans that need no merging for a bucket of their own."""
+        spans = united(spans)
         found = span_table(spans)
         found = found.add_column(0, "bucket", pa.array(np.full(len(spans), bucket))).add_column(1, "run", pa.nulls(len(spans), pa.binary()))
         columns = [pa.array([run[at] for run in runs], kind) for at, kind in enumerate((pa.int64(), pa.binary()))]
@@ -304,7 +325,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             alike.append((suffix, *row))
         if len(alike) > 1:
             spans += repeats_of(alike)
-        return span_table(spans)
+        return span_table(united(spans))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

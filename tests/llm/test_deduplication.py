@@ -124,6 +124,20 @@ def test_suffix_runs_are_compact_and_made_bucket_by_bucket():
     assert peak < 1.5 * sum(map(len, suffixes))
 
 
+def test_runs_hold_only_text_that_windows_cover():
+    data = np.frombuffer(" ".join(words(random.Random(9), 3_000)).encode(), np.uint8)
+    offsets, ids = np.array([0, len(data)]), np.array([7])
+    owner, at, low, high, _ = repeat_removal.anchors(data, offsets)
+    (_, run), = repeat_removal.coded_runs(data, offsets, ids, np.stack((at, low, high, owner, owner)), [])
+    suffixes = [suffix for _, suffix, _ in repeat_removal.merge([repeat_removal.Run(run)])]
+    assert sum(len(suffix) - 1 for suffix in suffixes) == (high - low + repeat_removal.WINDOW).sum()
+
+
+def test_spans_that_touch_are_united():
+    spans = [(2, 5, 9), (1, 40, 50), (1, 0, 10), (1, 10, 20), (1, 12, 15), (1, 21, 30)]
+    assert repeat_removal.united(spans) == [(1, 0, 20), (1, 21, 30), (1, 40, 50), (2, 5, 9)]
+
+
 def test_frequent_sentence_does_not_fill_a_task(documents, monkeypatch):
     compare = repeat_removal.repeats_of
 
