@@ -222,7 +222,9 @@ def score_corpus(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYT
     total, distinct = vocabulary.agg(F.coalesce(F.sum("known"), F.lit(0)), F.count_if(F.col("known") > 0)).first()
 
     spelled = blocks.where("spelling is not null").select("block", "spelling", "count")
-    scores = spelling_scores(stored(spelled.groupBy("spelling").agg(F.sum("count").alias("count")), "spellings"))
+    spellings = stored(spelled.groupBy("spelling").agg(F.sum("count").alias("count")), "spellings")
+    # Stored, so that what was shuffled to find the scores is gone before the blocks get theirs.
+    scores = stored(spelling_scores(spellings), "spelling-scores")
     # What a block asked for: the count of each word by its number, and the score of each spelling.
     facts = (words.join(vocabulary, "word").selectExpr("block", "cast(number as bigint) key", "cast(known as double) value", "word")
              .unionByName(spelled.join(scores, "spelling").selectExpr("block", "spelling key", "value", "null word")))

@@ -208,3 +208,9 @@ def test_scores_of_odd_tables(documents):
     assert sorted(r.n_tokens for r in found) == [2, 2, 3, 50_001]
     assert all(r.n_known == 0 and r.train_tokens == 0 for r in context_tree.score_corpus(docs, F.lit(True)).collect())
     assert context_tree.score_corpus(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_scores_are_kept_apart_from_the_contexts_behind_them(documents):
+    result = context_tree.score_corpus(documents(["some words here", "other words there"]), F.lit(False))
+    read = {path.split("/hostlens-tables/")[1].split("/")[0].rsplit("-", 1)[0] for path in result.inputFiles()}
+    assert "spelling-scores" in read and "contexts" not in read
