@@ -225,9 +225,13 @@ def score_corpus(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYT
     spellings = stored(spelled.groupBy("spelling").agg(F.sum("count").alias("count")), "spellings")
     # Stored, so that what was shuffled to find the scores is gone before the blocks get theirs.
     scores = stored(spelling_scores(spellings), "spelling-scores")
-    # What a block asked for: the count of each word by its number, and the score of each spelling.
-    facts = (words.join(vocabulary, "word").selectExpr("block", "cast(number as bigint) key", "cast(known as double) value", "word")
-             .unionByName(spelled.join(scores, "spelling").selectExpr("block", "spelling key", "value", "null word")))
+    # What a block asked for: the count of each word by its number, and the score of each spelling. Both are stored, as the
+    # rows of a word or spelling lie together here and take little room; what was shuffled to find them is gone before they
+    # go to their blocks.
+    known = stored(words.join(vocabulary, "word").selectExpr("block", "cast(number as bigint) key", "cast(known as double) value", "word"),
+                   "word-counts", "zstd")
+    asked = stored(spelled.join(scores, "spelling").selectExpr("block", "spelling key", "value", "cast(null as string) word"), "spelling-scores", "zstd")
+    facts = known.unionByName(asked)
 
     def score(docs: pa.Table, facts: pa.Table) -> pa.Table:
         docs = docs.sort_by("row")

@@ -214,3 +214,9 @@ def test_scores_are_kept_apart_from_the_contexts_behind_them(documents):
     result = context_tree.score_corpus(documents(["some words here", "other words there"]), F.lit(False))
     read = {path.split("/hostlens-tables/")[1].split("/")[0].rsplit("-", 1)[0] for path in result.inputFiles()}
     assert "spelling-scores" in read and "contexts" not in read
+
+
+def test_facts_are_found_before_they_go_to_the_blocks(documents):
+    plan = context_tree.score_corpus(documents(["some words here", "other words there"]), F.lit(False))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(of_block" in plan and "hashpartitioning(block" in plan
+    assert "Join" not in plan
