@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.components import connected
@@ -248,6 +248,18 @@ def first_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return F.broadcast(firsts) if size <= MAX_BROADCAST_BYTES else firsts
 
 
+def with_first(entries: DataFrame) -> DataFrame:
+    """Each set of ``entries`` beside the first of every group that it is in: key, rank, first.
+
+    Groups of one set have nothing to compare, and where all are linked to a common first all is said. A window finds the
+    first where the group's rows are, so that the entries, many for each set, cross the network once.
+    """
+    place, group = F.struct("rank", "key"), Window.partitionBy("entry")
+    groups = entries.select("key", "rank", F.max(place).over(group).alias("first"), F.min(place).over(group).alias("last"),
+                            F.max("far").over(group).alias("far"))
+    return groups.where("first > last and far and key <> first.key").select("key", "rank", F.col("first.key").alias("first")).distinct()
+
+
 def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) between set keys that connect all similar sets among those that meet in ``entries``.
 
@@ -281,11 +293,7 @@ def link_sets(entries: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
     texts, links = sets.select("key", "text"), None
     while True:
-        # Groups of one set have nothing to compare, and where all are linked to a common first all is said.
-        place = F.struct("rank", "key")
-        groups = entries.groupBy("entry").agg(F.max(place).alias("first"), F.min(place).alias("last"), F.max("far").alias("far"))
-        pairs = stored(entries.join(groups.where("first > last and far").selectExpr("entry", "first.key first"), "entry")
-                       .where("key <> first").select("key", "rank", "first").distinct(), "pairs")
+        pairs = stored(with_first(entries), "pairs")
         if pairs.isEmpty():
             return links if links is not None else pairs.selectExpr("key a", "first b")
         # A first with few others settles with them at once; the others of a large group meet again.

@@ -79,6 +79,24 @@ def test_near_copies(documents, monkeypatch):
     assert shingle_join.group_similar(docs.where("false")).count() == 0
 
 
+def test_entries_cross_the_network_once(spark, monkeypatch):
+    plans, store = [], shingle_join.stored
+
+    def watched(df, name, *rest):
+        if name == "pairs":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name, *rest)
+
+    monkeypatch.setattr(shingle_join, "stored", watched)
+    # Groups: 1 with two sets, 2 with one, 3 whose sets are all linked to a common first.
+    entries = [(1, 10, 5, True), (1, 11, 7, False), (2, 10, 5, True), (3, 12, 1, False), (3, 13, 2, False)]
+    entries = spark.createDataFrame(entries, "entry long, key long, rank long, far boolean")
+    sets = spark.createDataFrame([(10, "a b c d e", 1, b"1"), (11, "a b c d e", 1, b"1")], "key long, text string, size long, sketch binary")
+    links = shingle_join.link_sets(entries, sets, 5, 80).collect()
+    assert [{r.a, r.b} for r in links] == [{10, 11}]
+    assert len(plans) == 1 and plans[0].count("hashpartitioning(entry") == 1
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(20)] + [(40, 30), (35, 40), (7, 7)]
     found = {r.node: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
