@@ -7,6 +7,9 @@ shares with the one before it and the rest. A loser tree merges the runs; it kno
 shares with the last winner and never compares that part again. Equal suffixes with equal text before
 them are copies; suffixes that only begin alike are compared window by window.
 
+The runs hold most of the text several times over. They are made and merged in TURNS, each with its share of the anchors,
+so that only one share is on the disks at a time. Equal windows have equal anchors and so meet in the same turn.
+
 An anchor found more than FEW times could fill a task on its own. Its windows are dealt out by their own
 fingerprints instead, each at most once per chunk of text, and the earliest place of each one stays.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ WINDOW = 100
 ANCHOR = 32
 BUCKET_BYTES = 8 << 20
 RUN_COMPRESSION = 6  # the level for zstd
+TURNS = 2
 FEW = 4096
 FILTER_BITS = 26  # of the tables that tell repeated and frequent anchors; shared places cost work, not results
 PIECE_BYTES = 1 << 20  # of text whose anchors are looked up at once
@@ -246,6 +251,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    turns = min(TURNS, buckets)
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,13 +284,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays(columns + [pa.nulls(len(runs), pa.int64())] * 3, found.column_names)
         yield from found.to_batches()
 
-    def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_runs(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1), 8 << 20):
                 ids, found, windows, spans = batch.column(0).to_numpy()[first:end], [], [], []
                 # Anchors are looked up in smaller pieces, as that takes many times the memory of the text.
                 for part, _, piece, cuts in text_chunks(batch.column(1)[first:end], PIECE_BYTES):
                     owner, at, low, high, prints = anchors(piece, cuts)
+                    now = prints % np.uint64(buckets) % np.uint64(turns) == turn
+                    owner, at, low, high, prints = (x[now] for x in (owner, at, low, high, prints))
                     spot = (prints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                     repeated, frequent = (known.value[name][spot >> 3] >> (spot & 7).astype(np.uint8) & 1 for name in ("repeated", "frequent"))
                     chosen = np.flatnonzero(frequent)
@@ -342,8 +350,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
             yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
-    # The runs cross the network once and are stored nowhere else; only the spans are.
-    repeats = stored(texts.mapInArrow(sort_runs, RUN_COLUMNS).groupBy("bucket").applyInArrow(merge_runs, SPAN_COLUMNS), "repeats")
+    def repeats_in(turn: int) -> DataFrame:
+        """What repeats among one turn's anchors. The runs cross the network once and are stored nowhere else; only the spans are."""
+        runs = texts.mapInArrow(lambda batches: sort_runs(batches, turn), RUN_COLUMNS)
+        return stored(runs.groupBy("bucket").applyInArrow(merge_runs, SPAN_COLUMNS), "repeats")
+
+    repeats = reduce(DataFrame.unionByName, [repeats_in(turn) for turn in range(turns)])
     spans = (repeats.groupBy("doc_id")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(

@@ -125,6 +125,21 @@ def test_repeated_passages(documents):
     assert remove_repeats(documents(texts).where("false")).count() == 0
 
 
+def test_runs_are_made_in_turns(documents, monkeypatch):
+    stores, store = [], repeat_removal.stored
+
+    def watched(df, name, *rest):
+        found = store(df, name, *rest)
+        if name == "repeats":
+            stores.append({(r.doc_id, at) for r in found.collect() for at in range(r.start, r.stop)})
+        return found
+
+    monkeypatch.setattr(repeat_removal, "stored", watched)
+    monkeypatch.setattr(repeat_removal, "BUCKET_BYTES", 2_000)
+    check_repeats(documents, odd_texts())
+    assert len(stores) > 1 and all(len(part) < len(set.union(*stores)) for part in stores)
+
+
 def test_suffix_runs_are_compact_and_made_bucket_by_bucket():
     rng = random.Random(8)
     data = np.frombuffer(" ".join(words(rng, 60_000)).encode(), np.uint8)
